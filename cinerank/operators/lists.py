@@ -78,18 +78,20 @@ def export_recs_text(long: DataFrame, key: str, rid: str = "mid", r: str = "r",
 
 
 def hydrate(lists: DataFrame, key: str, movies: DataFrame, averages: DataFrame,
-            mid: str = "mid") -> DataFrame:
+            mid: str = "mid", carry: Sequence[str] = ()) -> DataFrame:
     """Turn listed ids into catalogue rows with their average rating.
 
     Ids missing from the catalogue drop; an id listed twice for the same key
     keeps its best rank (and that rank's ``r``); ranks keep their list values,
     so gaps may appear.  ``score`` is the movie's mean rating, 0.0 if unrated.
+    ``carry`` columns travel with the best rank.
     """
-    best = lists.groupBy(key, mid).agg(F.min(F.struct("rank", "r")).alias("b"))
-    known = best.join(movies.select(mid), mid, "left_semi")
+    best = lists.groupBy(key, mid).agg(F.min(F.struct("rank", "r", *carry)).alias("b"))
+    known = best.join(movies.select(F.col("mid").alias(mid)), mid, "left_semi")
     return (known.join(averages.select(F.col("mid").alias(mid), "avg"), mid, "left")
             .select(key, F.col("b.rank").alias("rank"), mid, F.col("b.r").alias("r"),
-                    F.coalesce(F.col("avg"), F.lit(0.0)).alias("score")))
+                    F.coalesce(F.col("avg"), F.lit(0.0)).alias("score"),
+                    *[F.col(f"b.{c}").alias(c) for c in carry]))
 
 
 def per_request(global_list: DataFrame, requests: DataFrame, n_col: str = "n") -> DataFrame:
