@@ -33,7 +33,7 @@ def split_events(lines: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
     fields = F.split(F.col("payload"), r"\|", -1)
     parsed = (filter_rating_log(lines, marker).select("seq", F.col("value").alias("payload"))
               .withColumn("_f", fields))
-    f = [F.col("_f").getItem(i) for i in range(4)]
+    f = [F.get(F.col("_f"), i) for i in range(4)]
     uid = F.when(f[0].rlike(INTEGER_TEXT), f[0].try_cast("bigint"))
     mid = F.when(f[1].rlike(INTEGER_TEXT), f[1].try_cast("bigint"))
     score = F.when(f[2].rlike(DECIMAL_TEXT), f[2].try_cast("double"))

@@ -139,8 +139,8 @@ def import_recent_history(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     items = dump.select("uid", F.posexplode("entries").alias("p", "entry")).select(
         "uid", (F.col("p") + 1).cast("int").alias("pos"), "entry",
         F.split(F.col("entry"), ":", -1).alias("_parts"))
-    left = trim_ascii(F.col("_parts").getItem(0))
-    right = trim_ascii(F.col("_parts").getItem(1))
+    left = trim_ascii(F.get(F.col("_parts"), 0))
+    right = trim_ascii(F.get(F.col("_parts"), 1))
     typed = items.select(
         "uid", "pos", "entry",
         F.when((F.size("_parts") == 2) & left.rlike(INTEGER_TEXT), left.try_cast("bigint"))

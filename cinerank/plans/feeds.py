@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import list_length
-from cinerank.operators import catalog, lists, lookups, stats
+from cinerank.operators import catalog, lists, lookups, search, stats
+from cinerank.plans.catalogue import (FUZZY_GENRE_SEARCH_SQL, SEARCH_MOVIES_SQL,
+                                      movie_postings)
 from cinerank.plans.statistics import (AVERAGE_SCORES_SQL, GENRE_TOP_MOVIES_SQL,
                                        MONTHLY_RATING_COUNTS_SQL, TRIM_CHARS, genre_top_lists)
 from cinerank.sources import read_table
@@ -227,3 +229,47 @@ FROM req JOIN l ON l.rank <= req.n LEFT JOIN ({AVERAGE_SCORES_SQL}) av USING (mi
 GENRE_LIST_LOOKUP_SQL = f"""
 SELECT * FROM ({GENRE_TOP_MOVIES_SQL})
 WHERE genre IN (SELECT DISTINCT unnest(pref_genres) FROM users)"""
+
+
+SEARCH_LIST = 100
+
+
+def _query_feed(spark: SparkSession, data_dir: str, route: str, rank_queries) -> DataFrame:
+    """Serve ranked per-query-text lists to each request of ``route`` with its
+    own ``n``, hydrated with mean ratings.  Each distinct text is ranked once,
+    cut at the longest list any request wants."""
+    reqs = (_requests(spark, data_dir, route).filter(F.col("query").isNotNull())
+            .select("request_id", "query", list_length(F.col("num"), SEARCH_LIST).alias("n")))
+    longest = max(_longest(reqs), 1)
+    ranked = rank_queries(reqs, movie_postings(spark, data_dir), longest)
+    served = (reqs.join(ranked, "query").filter(F.col("rank") <= F.col("n"))
+              .select("request_id", "rank", "mid", "r"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return lists.hydrate(served, "request_id", read_table(spark, data_dir, "movies"),
+                         stats.average_scores(ratings)).select(
+        "request_id", "rank", "mid", "r", "score")
+
+
+def search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each 'search' request, the best name/description matches with
+    their mean rating."""
+    return _query_feed(spark, data_dir, "search", search.search_movies)
+
+
+def genre_search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each 'genres' request, the movies whose genre terms match the typed
+    word within a few typos, with their mean rating."""
+    return _query_feed(spark, data_dir, "genres", search.fuzzy_genre_search)
+
+
+def _query_feed_sql(list_sql: str, route: str) -> str:
+    return f"""
+WITH l AS ({list_sql}),
+req AS (SELECT request_id, query, coalesce(num, 100) AS n FROM api_requests
+        WHERE route = '{route}' AND query IS NOT NULL)
+SELECT req.request_id, l.rank, l.mid, l.r, coalesce(av.avg, 0.0) AS score
+FROM req JOIN l ON l.query = req.query AND l.rank <= req.n
+LEFT JOIN ({AVERAGE_SCORES_SQL}) av USING (mid)"""
+
+SEARCH_FEED_SQL = _query_feed_sql(SEARCH_MOVIES_SQL, "search")
+GENRE_SEARCH_FEED_SQL = _query_feed_sql(FUZZY_GENRE_SEARCH_SQL, "genres")

@@ -23,3 +23,12 @@ CASES = [
 def test_feeds_match_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("query,sql", [(fd.search_feed, fd.SEARCH_FEED_SQL),
+                                       (fd.genre_search_feed, fd.GENRE_SEARCH_FEED_SQL)],
+                         ids=["search_feed", "genre_search_feed"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_search_feeds_match_sql(spark, request, which, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
