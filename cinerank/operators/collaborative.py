@@ -17,6 +17,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,25 +102,15 @@ EDGE_SCHEMA = T.StructType([T.StructField("mid", T.LongType()), T.StructField("r
                             T.StructField("r", T.DoubleType())])
 
 
-def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
-                    block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Cosine similarity of every ordered pair of different items, kept when
-    ``round(r, digits) > threshold``; both directions appear, with no cap per
-    item.  Returns ``mid, rid, r``.
-
-    Items are hashed into blocks of about ``block`` rows.  Block ``b`` is
-    paired with every block ``p >= b`` through an equi-join on generated
-    ``(b, p)`` keys, and each pair is multiplied in one task, where the
-    threshold is applied before any edge leaves it."""
-    unit = _unit(item_factors)
-    nblocks = _blocks(unit.count(), block)
-    blocked = _with_block(unit, nblocks)
-    left = blocked.select(F.col("blk").alias("b"), F.explode(
-        F.sequence(F.col("blk"), F.lit(nblocks - 1))).alias("p"), F.lit(0).alias("side"),
-        "id", "v")
-    right = blocked.filter(F.col("blk") > 0).select(
-        F.explode(F.sequence(F.lit(0), F.col("blk") - 1)).alias("b"),
-        F.col("blk").alias("p"), F.lit(1).alias("side"), "id", "v")
+def _similar_blocks(blocked: DataFrame, pairs: DataFrame, threshold: float,
+                    digits: int) -> DataFrame:
+    """Multiply the unit vectors of each listed block pair ``(b, p)``, ``b <= p``,
+    in one task and keep the pairs above the threshold, in both directions."""
+    left = blocked.join(pairs, blocked["blk"] == pairs["b"]).select(
+        "b", "p", F.lit(0).alias("side"), "id", "v")
+    right = blocked.join(pairs.filter(F.col("b") < F.col("p")),
+                         blocked["blk"] == pairs["p"]).select(
+        "b", "p", F.lit(1).alias("side"), "id", "v")
 
     def multiply(pdf: pd.DataFrame) -> pd.DataFrame:
         a = pdf[pdf["side"] == 0]
@@ -127,11 +119,8 @@ def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int
         if len(a) == 0 or len(b) == 0:
             return pd.DataFrame({"mid": [], "rid": [], "r": []})
         sims = _as_matrix(a["v"]) @ _as_matrix(b["v"]).T
-        keep = np.round(sims, digits) > threshold
-        ia, ib = np.nonzero(keep)
-        ids_a = a["id"].to_numpy()
-        ids_b = b["id"].to_numpy()
-        mids, rids, rs = ids_a[ia], ids_b[ib], sims[ia, ib]
+        ia, ib = np.nonzero(np.round(sims, digits) > threshold)
+        mids, rids, rs = a["id"].to_numpy()[ia], b["id"].to_numpy()[ib], sims[ia, ib]
         if same:
             off = mids != rids
             return pd.DataFrame({"mid": mids[off], "rid": rids[off], "r": rs[off]})
@@ -139,8 +128,68 @@ def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int
                              "rid": np.concatenate([rids, mids]),
                              "r": np.concatenate([rs, rs])})
 
-    pairs = left.unionByName(right)
-    return pairs.groupBy("b", "p").applyInPandas(multiply, EDGE_SCHEMA)
+    return left.unionByName(right).groupBy("b", "p").applyInPandas(multiply, EDGE_SCHEMA)
+
+
+def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
+                    block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Cosine similarity of every ordered pair of different items, kept when
+    ``round(r, digits) > threshold``; both directions appear, with no cap per
+    item.  Returns ``mid, rid, r``.
+
+    Items are hashed into blocks of about ``block`` rows.  Block ``b`` is
+    paired with every block ``p >= b`` through an equi-join on generated
+    ``(b, p)`` keys, and each pair is multiplied in one task, where the
+    threshold is applied before any edge leaves it."""
+    unit = _unit(item_factors)
+    nblocks = _blocks(unit.count(), block)
+    spark = item_factors.sparkSession
+    pairs = spark.range(nblocks).select(F.col("id").cast("int").alias("b")).select(
+        "b", F.explode(F.sequence(F.col("b"), F.lit(nblocks - 1))).alias("p"))
+    return _similar_blocks(_with_block(unit, nblocks), pairs, threshold, digits)
+
+
+def item_similarity_pruned(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
+                           block: int = DEFAULT_BLOCK, seed: int = 42) -> DataFrame:
+    """Similarity edges as ``item_similarity``, for catalogues too large to
+    multiply every block pair.
+
+    Unit vectors are clustered by direction (k-means with cosine distance,
+    about ``block`` items per cluster).  Each cluster has a centroid and an
+    angular radius; two clusters can only hold a pair above the threshold
+    when the angle between their centroids, less both radii, is below the
+    threshold angle.  Only those cluster pairs are multiplied, so every
+    returned edge carries its exact cosine and no qualifying pair is missed."""
+    unit = _unit(item_factors)
+    k = _blocks(unit.count(), block)
+    spark = item_factors.sparkSession
+    if k == 1:
+        pairs = spark.createDataFrame([(0, 0)], "b int, p int")
+        return _similar_blocks(unit.withColumn("blk", F.lit(0)), pairs, threshold, digits)
+    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="vec",
+                   predictionCol="blk", maxIter=10).fit(unit.withColumn("vec", array_to_vector("v")))
+    blocked = model.transform(unit.withColumn("vec", array_to_vector("v"))).select(
+        "id", "v", F.col("blk").cast("int").alias("blk"))
+    centre = (blocked.select("blk", F.posexplode("v").alias("i", "x"))
+              .groupBy("blk", "i").agg(F.sum("x").alias("x"))
+              .groupBy("blk").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("c"))
+              .select("blk", F.transform("c", lambda e: e["x"]).alias("c")))
+    norm = F.sqrt(F.aggregate(F.transform("c", lambda x: x * x), F.lit(0.0), lambda a, v: a + v))
+    centre = centre.select("blk", F.transform("c", lambda x: x / norm).alias("c"))
+    cos_to_centre = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot(F.col("v"), F.col("c"))))
+    radius = (blocked.join(centre, "blk").groupBy("blk")
+              .agg(F.max(F.acos(cos_to_centre)).alias("rad")))
+    clusters = centre.join(radius, "blk")
+    limit = math.acos(threshold) + 1e-6
+    left = clusters.select(F.col("blk").alias("b"), F.col("c").alias("cb"),
+                           F.col("rad").alias("rb"),
+                           F.explode(F.sequence(F.col("blk"), F.lit(k - 1))).alias("p"))
+    right = clusters.select(F.col("blk").alias("p"), F.col("c").alias("cp"),
+                            F.col("rad").alias("rp"))
+    gap = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot(F.col("cb"), F.col("cp")))))
+    pairs = (left.join(right, "p").filter(gap - F.col("rb") - F.col("rp") < limit)
+             .select(F.col("b").cast("int"), F.col("p").cast("int")))
+    return _similar_blocks(blocked, pairs, threshold, digits)
 
 
 RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
