@@ -207,3 +207,18 @@ SELECT seed, CAST(rank AS INTEGER) AS rank, mid, r FROM (
   FROM hits h JOIN need USING (seed) WHERE matched >= need) WHERE rank <= 10"""
 
 AVERAGES_SQL = AVERAGE_SCORES_SQL
+
+
+def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows that fail validation, each with its ``reason``
+    ('score' or 'timestamp'), for review before they are fixed or dropped."""
+    return catalog.clean_ratings(read_table(spark, data_dir, "ratings"))[1]
+
+
+RATING_QUARANTINE_SQL = """
+SELECT uid, mid, score, timestamp,
+       CASE WHEN NOT (score BETWEEN 0.5 AND 5.0 AND score * 2 = floor(score * 2)) THEN 'score'
+            ELSE 'timestamp' END AS reason
+FROM ratings
+WHERE NOT (score BETWEEN 0.5 AND 5.0 AND score * 2 = floor(score * 2)
+           AND timestamp > 0 AND timestamp < 100000000000)"""

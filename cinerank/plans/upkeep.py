@@ -231,3 +231,23 @@ t AS (SELECT uid, pos, len(parts) AS n, trim(parts[1], {TRIM_CHARS}) AS a,
 SELECT uid, pos, CAST(a AS BIGINT) AS mid, CAST(b AS DOUBLE) AS score FROM t
 WHERE n = 2 AND regexp_full_match(a, '-?[0-9]+')
   AND regexp_full_match(b, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)')"""
+
+
+def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marked log lines whose rating event is malformed: ``seq, payload``."""
+    return events.parse_rating_events(read_table(spark, data_dir, "rating_log"))[1]
+
+
+def recent_history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed entries of the dumped recent-rating lists: ``uid, pos, entry``."""
+    return maintenance.import_recent_history(read_table(spark, data_dir, "recent_dump"))[1]
+
+
+LOG_QUARANTINE_SQL = f"""
+SELECT seq, payload FROM ({LOG_EVENT_FIELDS_SQL})
+WHERE seq NOT IN (SELECT seq FROM ({LOG_EVENTS_SQL}))"""
+
+RECENT_HISTORY_QUARANTINE_SQL = f"""
+SELECT uid, CAST(pos AS INTEGER) AS pos, entries[pos] AS entry
+FROM (SELECT uid, unnest(generate_series(1, len(entries))) AS pos, entries FROM recent_dump)
+WHERE (uid, pos) NOT IN (SELECT (uid, pos) FROM ({IMPORT_RECENT_HISTORY_SQL}))"""

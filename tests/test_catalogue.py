@@ -34,3 +34,10 @@ def test_load_job_and_clean_ratings(spark, request, which, scratch):
     assert valid.count() + quarantined.count() == total
     assert set(r[0] for r in quarantined.select("reason").distinct().collect()) <= {
         "score", "timestamp"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rating_quarantine_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(cat.rating_quarantine(spark, data_dir), cat.RATING_QUARANTINE_SQL,
+                       data_dir)

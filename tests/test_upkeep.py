@@ -80,3 +80,13 @@ def test_log_parsing_odd_payloads(spark):
     assert sorted(r.seq for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 10]
     assert [r.value for r in events.filter_rating_log(lines).filter("seq = 1").collect()] == [
         "1|2|3.0|4"]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (up.log_quarantine, up.LOG_QUARANTINE_SQL),
+    (up.recent_history_quarantine, up.RECENT_HISTORY_QUARANTINE_SQL)],
+    ids=["log_quarantine", "recent_history_quarantine"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantines_match_sql(spark, request, which, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
