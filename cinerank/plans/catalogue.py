@@ -191,10 +191,13 @@ SELECT query, CAST(rank AS INTEGER) AS rank, mid, r FROM (
   SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(r, 9) DESC, mid) AS rank
   FROM pm) WHERE rank <= 100"""
 
-MORE_LIKE_THIS_SQL = f"""
+def more_like_this_sql(seeds_sql: str, cut: int | None = 10) -> str:
+    """Ranked more-like-this hits ``seed, rank, mid, r`` for the seeds the
+    given SQL selects (one column ``seed``); ``cut=None`` keeps every rank."""
+    limit = f"WHERE rank <= {cut}" if cut else ""
+    return f"""
 WITH bm AS ({BM25_POSTINGS_SQL}),
-seeds AS (SELECT DISTINCT a.mid AS seed FROM api_requests a JOIN movies m USING (mid)
-          WHERE a.route = 'same'),
+seeds AS ({seeds_sql}),
 st AS (SELECT s.seed, bm.field, bm.term, bm.tf * bm.idf AS w
        FROM seeds s JOIN bm ON bm.mid = s.seed WHERE bm.tf >= 2 AND bm.df >= 5),
 kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seed
@@ -204,7 +207,12 @@ hits AS (SELECT k.seed, bm.mid, count(*) AS matched, sum(bm.bm25) AS r
          FROM kept k JOIN bm USING (field, term) WHERE bm.mid <> k.seed GROUP BY k.seed, bm.mid)
 SELECT seed, CAST(rank AS INTEGER) AS rank, mid, r FROM (
   SELECT h.*, row_number() OVER (PARTITION BY h.seed ORDER BY round(r, 9) DESC, mid) AS rank
-  FROM hits h JOIN need USING (seed) WHERE matched >= need) WHERE rank <= 10"""
+  FROM hits h JOIN need USING (seed) WHERE matched >= need) {limit}"""
+
+
+MORE_LIKE_THIS_SQL = more_like_this_sql(
+    "SELECT DISTINCT a.mid AS seed FROM api_requests a JOIN movies m USING (mid) "
+    "WHERE a.route = 'same'")
 
 AVERAGES_SQL = AVERAGE_SCORES_SQL
 
