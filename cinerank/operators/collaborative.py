@@ -128,7 +128,9 @@ def _similar_blocks(blocked: DataFrame, pairs: DataFrame, threshold: float,
                              "rid": np.concatenate([rids, mids]),
                              "r": np.concatenate([rs, rs])})
 
-    return left.unionByName(right).groupBy("b", "p").applyInPandas(multiply, EDGE_SCHEMA)
+    n_pairs = max(1, int(pairs.count()))
+    return (left.unionByName(right).repartition(n_pairs, "b", "p")
+            .groupBy("b", "p").applyInPandas(multiply, EDGE_SCHEMA))
 
 
 def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
@@ -233,27 +235,27 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
         item_ids = its["id"].to_numpy()
         s = _as_matrix(us["v"]) @ _as_matrix(its["v"]).T
         valid = s > min_score
-        position = {m: k for k, m in enumerate(item_ids)}
-        for row, rated in enumerate(us["rated"]):
-            if rated is not None and len(rated):
-                cols = [position[m] for m in rated if m in position]
-                valid[row, cols] = False
+        rated = us["rated"].to_numpy()
+        lengths = np.array([0 if x is None else len(x) for x in rated])
+        if lengths.sum():
+            rows = np.repeat(np.arange(len(us)), lengths)
+            mids = np.concatenate([np.asarray(x, np.int64) for x in rated if x is not None])
+            cols = pd.Series(np.arange(len(item_ids)), index=item_ids).reindex(mids).to_numpy()
+            hit = ~np.isnan(cols)
+            valid[rows[hit], cols[hit].astype(np.int64)] = False
         rounded = np.where(valid, np.round(s, digits), -np.inf)
-        order = np.lexsort((np.broadcast_to(item_ids, s.shape), -rounded), axis=1)
-        out_u, out_m, out_r = [], [], []
-        uids = us["id"].to_numpy()
-        for row in range(s.shape[0]):
-            idx = order[row][valid[row, order[row]]]
-            if len(idx) > n:
-                cutoff = rounded[row, idx[n - 1]]
-                idx = idx[rounded[row, idx] >= cutoff]
-            out_u.append(np.full(len(idx), uids[row]))
-            out_m.append(item_ids[idx])
-            out_r.append(s[row, idx])
-        return pd.DataFrame({"uid": np.concatenate(out_u), "mid": np.concatenate(out_m),
-                             "r": np.concatenate(out_r)})
-
-    partial = u.unionByName(i).groupBy("ub", "ib").applyInPandas(score, RECS_SCHEMA)
+        k = min(n, s.shape[1])
+        # Keep each user's k best and every tie of the k-th: the final
+        # top-n across item blocks orders them exactly.
+        kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
+        r_idx, c_idx = np.nonzero(valid & (rounded >= kth[:, None]))
+        return pd.DataFrame({"uid": us["id"].to_numpy()[r_idx], "mid": item_ids[c_idx],
+                             "r": s[r_idx, c_idx]})
+
+    # One partition per block pair: a fixed-count repartition is kept as is by
+    # adaptive execution, so the heavy groups are never merged into one task.
+    partial = (u.unionByName(i).repartition(n_ub * n_ib, "ub", "ib")
+               .groupBy("ub", "ib").applyInPandas(score, RECS_SCHEMA))
     return top_n(partial, ["uid"], desc_score("r"), n).select(
         "uid", F.col("rank").cast("int"), "mid", "r")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -164,26 +165,31 @@ HISTORY_ROWS = T.StructType([
 def _history_update(limit: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         uid = int(key[0])
-        new = pd.concat(list(batches), ignore_index=True)[["mid", "score", "timestamp", "seq"]]
+        new = pd.concat(list(batches), ignore_index=True)
+        n_mid = new["mid"].to_numpy(np.int64)
+        n_score = new["score"].to_numpy(np.float64)
+        n_ts = new["timestamp"].to_numpy(np.int64)
+        n_seq = new["seq"].to_numpy(np.int64)
         if state.exists:
-            mids, scores, tss, seqs = state.get
-            old = pd.DataFrame({"mid": list(mids), "score": list(scores),
-                                "timestamp": list(tss), "seq": list(seqs)})
-            merged = pd.concat([old, new], ignore_index=True)
+            o_mid, o_score, o_ts, o_seq = state.get
+            mid = np.concatenate([np.asarray(o_mid, np.int64), n_mid])
+            score = np.concatenate([np.asarray(o_score, np.float64), n_score])
+            ts = np.concatenate([np.asarray(o_ts, np.int64), n_ts])
+            seq = np.concatenate([np.asarray(o_seq, np.int64), n_seq])
         else:
-            merged = new
-        merged = merged.sort_values(["timestamp", "seq", "mid", "score"],
-                                    ascending=False, kind="mergesort").head(limit)
-        state.update((merged["mid"].astype("int64").tolist(),
-                      merged["score"].astype("float64").tolist(),
-                      merged["timestamp"].astype("int64").tolist(),
-                      merged["seq"].astype("int64").tolist()))
-        history = merged.assign(uid=uid, kind="history",
-                                pos=range(1, len(merged) + 1))
-        fresh = new.assign(uid=uid, kind="event", pos=0)
-        out = pd.concat([history, fresh], ignore_index=True)
-        yield out[["uid", "kind", "pos", "mid", "score", "timestamp", "seq"]].astype(
-            {"pos": "int32"})
+            mid, score, ts, seq = n_mid, n_score, n_ts, n_seq
+        newest = np.lexsort((score, mid, seq, ts))[::-1][:limit]
+        mid, score, ts, seq = mid[newest], score[newest], ts[newest], seq[newest]
+        state.update((mid.tolist(), score.tolist(), ts.tolist(), seq.tolist()))
+        k, m = len(newest), len(n_mid)
+        yield pd.DataFrame({
+            "uid": np.full(k + m, uid, np.int64),
+            "kind": ["history"] * k + ["event"] * m,
+            "pos": np.concatenate([np.arange(1, k + 1), np.zeros(m, np.int64)]).astype(np.int32),
+            "mid": np.concatenate([mid, n_mid]),
+            "score": np.concatenate([score, n_score]),
+            "timestamp": np.concatenate([ts, n_ts]),
+            "seq": np.concatenate([seq, n_seq])})
     return update
 
 
