@@ -68,7 +68,7 @@ def genre_top_movies(movies: DataFrame, averages: DataFrame, n: int = 10,
     """The ``n`` best-rated member movies of each genre: ``genre, rank, mid, avg``.
 
     Unrated movies drop out; a genre without rated members has no rows."""
-    members = genre_membership(movies, genres).join(averages, "mid")
+    members = movies_with_average(genre_membership(movies, genres), averages)
     return top_n(members, ["genre"], desc_score("avg"), n).select(
         "genre", F.col("rank").cast("int"), "mid", "avg")
 
@@ -112,3 +112,9 @@ def movie_info(keys: DataFrame, movies: DataFrame, averages: DataFrame) -> DataF
     found = F.coalesce(F.col("_found"), F.lit(False))
     return joined.select(*[c for c in keys.columns], found.alias("found"), "name", "genres",
                          F.when(found, F.coalesce("avg", F.lit(0.0))).alias("score"))
+
+
+def movies_with_average(movies: DataFrame, averages: DataFrame) -> DataFrame:
+    """Catalogue rows with their mean rating; unrated movies drop out (an
+    inner join on the one key ``mid``)."""
+    return movies.join(averages, "mid")

@@ -103,3 +103,13 @@ def per_request(global_list: DataFrame, requests: DataFrame, n_col: str = "n") -
         F.sequence(F.lit(1), F.greatest(F.col(n_col), F.lit(1)))).alias("rank"),
         F.col(n_col).alias("_n")).filter(F.col("rank") <= F.col("_n")).drop("_n")
     return wanted.join(global_list, "rank")
+
+
+def top_lists(keys: DataFrame, stored: DataFrame, key: str, n: int,
+              rid: str = "mid") -> DataFrame:
+    """The best ``n`` rows of each requested key's stored list (long form
+    ``key, rank, rid, r``): a user's offline or real-time list, or a genre's
+    top list, matched on the key exactly.  Keys without a list give no rows."""
+    wanted = stored.join(keys.select(key).distinct(), key, "left_semi")
+    return top_n(wanted.drop("rank"), [key], desc_score("r", rid), n).select(
+        key, F.col("rank").cast("int"), rid, "r")

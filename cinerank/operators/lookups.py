@@ -73,3 +73,23 @@ def user_movie_tags(pairs: DataFrame, tags: DataFrame) -> DataFrame:
     """All tag rows each requested ``(uid, mid)`` pair gave, repeats kept."""
     return pairs.select("request_id", "uid", "mid").join(tags, ["uid", "mid"]).select(
         "request_id", "uid", "mid", "tag", "timestamp")
+
+
+def resolve_users_by_id(keys: DataFrame, users: DataFrame) -> DataFrame:
+    """Every key row ``uid`` with the profile's ``username`` and ``first`` and
+    a ``found`` flag."""
+    profiles = users.select("uid", "username", "first", F.lit(True).alias("found"))
+    return (keys.join(profiles, "uid", "left")
+            .withColumn("found", F.coalesce("found", F.lit(False))))
+
+
+def exclude_rated(candidates: DataFrame, rated: DataFrame) -> DataFrame:
+    """Candidate ``(uid, mid)`` rows the user has never rated."""
+    return candidates.join(rated.select("uid", "mid"), ["uid", "mid"], "left_anti")
+
+
+def pair_similarity(pairs: DataFrame, sims: DataFrame) -> DataFrame:
+    """Similarity of each ``(mid, rid)`` pair looked up in that direction,
+    0.0 when there is no edge."""
+    return (pairs.join(sims.select("mid", "rid", "r"), ["mid", "rid"], "left")
+            .withColumn("r", F.coalesce("r", F.lit(0.0))))

@@ -252,6 +252,8 @@ def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, ratings: DataFra
         fresh = batch.filter(F.col("kind") == "event").select(
             "seq", "uid", "mid", "score", "timestamp")
         fresh.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/events", batch_id))
+        time_ordered_deltas(fresh).write.mode("overwrite").parquet(
+            _batch_path(f"{out_dir}/rating_deltas", batch_id))
         touched = batch.select("uid").distinct()
         history = batch.filter(F.col("kind") == "history").select("uid", "pos", "mid", "score")
         logged = (read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA)
@@ -298,8 +300,32 @@ def stored_lists(spark: SparkSession, out_dir: str) -> DataFrame:
     return lists.explode_recs(store, "uid")
 
 
+TIMED_DELTA_SCHEMA = T.StructType([
+    T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
+    T.StructField("last_ts", T.LongType()), T.StructField("last_seq", T.LongType()),
+    T.StructField("last_score", T.DoubleType()), T.StructField("first_ts", T.LongType()),
+    T.StructField("first_seq", T.LongType()), T.StructField("first_score", T.DoubleType())])
+
+
+def time_ordered_deltas(evs: DataFrame) -> DataFrame:
+    """Per rated pair of a micro-batch: its last and first event in
+    ``(timestamp, seq, score)`` order."""
+    key = F.struct("timestamp", "seq", "score")
+    return (evs.groupBy("uid", "mid").agg(F.max(key).alias("l"), F.min(key).alias("f"))
+            .select("uid", "mid", F.col("l.timestamp").alias("last_ts"),
+                    F.col("l.seq").alias("last_seq"), F.col("l.score").alias("last_score"),
+                    F.col("f.timestamp").alias("first_ts"), F.col("f.seq").alias("first_seq"),
+                    F.col("f.score").alias("first_score")))
+
+
 def stream_ratings(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
-    """The ratings table with the job's accepted events merged in (latest
-    event by time wins, first timestamp stays)."""
-    logged = read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA).drop(BATCH_COL)
-    return upsert_ratings(ratings, logged)
+    """The ratings table with the recommendation job's accepted events merged
+    in, as ``upsert_ratings`` does: the latest event by time wins, the first
+    stored timestamp stays.  Per-batch deltas are merged on read."""
+    deltas = read_batches(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA)
+    as_events = (deltas.select("uid", "mid", F.col("last_score").alias("score"),
+                               F.col("last_ts").alias("timestamp"), F.col("last_seq").alias("seq"))
+                 .unionByName(deltas.select("uid", "mid", F.col("first_score").alias("score"),
+                                            F.col("first_ts").alias("timestamp"),
+                                            F.col("first_seq").alias("seq"))))
+    return upsert_ratings(ratings, as_events)
