@@ -149,3 +149,12 @@ def more_like_this(seeds: DataFrame, postings: DataFrame, n: int = 10, max_terms
             .filter(F.col("matched") >= F.col("need")))
     return top_n(hits, ["seed"], desc_score("r"), n).select(
         "seed", F.col("rank").cast("int"), "mid", "r")
+
+
+def refresh_postings(postings: DataFrame, touched_docs: DataFrame,
+                     fields: list[str] = SEARCH_FIELDS, key: str = "mid") -> DataFrame:
+    """Postings after some documents changed: the rows of untouched documents
+    stay, the touched documents are re-tokenised."""
+    kept = postings.join(touched_docs.select(key), key, "left_anti")
+    return kept.unionByName(build_postings(touched_docs, fields, key)).select(
+        "field", "term", key, "tf", "dl")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import request_seconds
 from cinerank.operators import events, lookups, maintenance, search, stats
-from cinerank.plans.catalogue import TRIM_CHARS, run_index, search_documents
+from cinerank.plans.catalogue import TRIM_CHARS, search_documents
 from cinerank.plans.feeds import KNOWN_REQUESTS_SQL
 from cinerank.session import new_run_dir
 from cinerank.sources import read_table, write_table
@@ -37,10 +37,15 @@ def append_tags(spark: SparkSession, data_dir: str) -> DataFrame:
                                    accepted_tag_requests(spark, data_dir))
 
 
-def tag_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tag_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     postings_path: str | None = None) -> DataFrame:
     """Apply tag requests: append them to the tags table, rewrite the tag text
     of each touched search document and refresh the index; return the new
-    ``mid, tags`` of the touched documents."""
+    ``mid, tags`` of the touched documents.
+
+    ``postings_path`` points at the stored postings of the current documents;
+    without it they are built from the tables.  Only the touched documents
+    are re-tokenised; term statistics are recomputed from the new postings."""
     out_dir = out_dir or new_run_dir(spark, "tag_requests")
     new = accepted_tag_requests(spark, data_dir)
     tags = read_table(spark, data_dir, "tags")
@@ -49,10 +54,17 @@ def tag_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     touched = maintenance.append_search_tags(docs, new)
     write_table(touched, f"{out_dir}/touched_tags", cluster_by=["mid"])
     touched = spark.read.parquet(f"{out_dir}/touched_tags")
-    updated = (docs.join(touched.select("mid"), "mid", "left_anti")
-               .unionByName(docs.drop("tags").join(touched, "mid")))
+    changed = docs.drop("tags").join(touched, "mid")
+    updated = docs.join(touched.select("mid"), "mid", "left_anti").unionByName(changed)
     write_table(updated, f"{out_dir}/documents", cluster_by=["mid"])
-    run_index(spark.read.parquet(f"{out_dir}/documents"), out_dir)
+    postings = (spark.read.parquet(postings_path) if postings_path
+                else search.build_postings(docs))
+    write_table(search.refresh_postings(postings, spark.read.parquet(f"{out_dir}/documents")
+                                        .join(touched.select("mid"), "mid", "left_semi")),
+                f"{out_dir}/postings", cluster_by=["field", "term", "mid"])
+    fresh = spark.read.parquet(f"{out_dir}/postings")
+    write_table(search.field_stats(fresh), f"{out_dir}/field_stats")
+    write_table(search.term_stats(fresh), f"{out_dir}/term_stats", cluster_by=["field", "term"])
     return touched
 
 

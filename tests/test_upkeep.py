@@ -90,3 +90,17 @@ def test_log_parsing_odd_payloads(spark):
 def test_quarantines_match_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+def test_tag_requests_refresh_index(spark, sf001, scratch):
+    from cinerank.operators import search
+    from cinerank.plans.catalogue import search_documents
+    out = scratch + "/tagjob"
+    up.tag_requests_job(spark, sf001, out_dir=out)
+    docs = spark.read.parquet(out + "/documents")
+    rebuilt = search.build_postings(docs)
+    stored = spark.read.parquet(out + "/postings")
+    assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
+    base = search_documents(spark.read.parquet(sf001 + "/movies.parquet"),
+                            spark.read.parquet(sf001 + "/tags.parquet"))
+    assert docs.count() == base.count()
