@@ -97,11 +97,13 @@ def hydrate(lists: DataFrame, key: str, movies: DataFrame, averages: DataFrame,
 def per_request(global_list: DataFrame, requests: DataFrame, n_col: str = "n") -> DataFrame:
     """Give each request the first ``n`` rows of a global ranked list.
 
-    Each request is expanded to its wanted ranks and equi-joined on rank, so
-    the join is keyed and its output is exactly the rows served."""
+    Each request is expanded to its wanted ranks, capped at the list's
+    length, and equi-joined on rank: the expanded rows are exactly the rows
+    served, whatever length a request asks for."""
+    size = global_list.count()
     wanted = requests.select("request_id", F.explode(
-        F.sequence(F.lit(1), F.greatest(F.col(n_col), F.lit(1)))).alias("rank"),
-        F.col(n_col).alias("_n")).filter(F.col("rank") <= F.col("_n")).drop("_n")
+        F.sequence(F.lit(1), F.least(F.greatest(F.col(n_col), F.lit(0)), F.lit(size)))
+    ).alias("rank")).filter(F.col("rank") >= 1)
     return wanted.join(global_list, "rank")
 
 

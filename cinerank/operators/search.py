@@ -73,17 +73,24 @@ def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
 
     A document's score in a field is the sum of BM25 over the query's tokens
     (repeats counted); ``r`` is its best field score.  Queries without tokens
-    give no rows.  Returns ``query, rank, mid, r``."""
-    q_terms = (queries.select("query").distinct()
-               .select("query", F.explode(text_tokens(F.col("query"))).alias("term"))
-               .groupBy("query", "term").agg(F.count(F.lit(1)).alias("qtf")))
+    give no rows.  Returns ``query, rank, mid, r``.
+
+    Texts that differ only in case, spacing or punctuation have the same
+    tokens; each distinct bag of tokens is searched once and the result is
+    shared by all its texts."""
+    texts = (queries.select("query").distinct()
+             .withColumn("bag", F.array_sort(text_tokens(F.col("query"))))
+             .filter(F.size("bag") > 0))
+    q_terms = (texts.select("bag").distinct()
+               .select("bag", F.explode("bag").alias("term"))
+               .groupBy("bag", "term").agg(F.count(F.lit(1)).alias("qtf")))
     weighted = scored_postings(postings, list(fields)).select("field", "term", "mid", "bm25")
     per_field = (q_terms.join(weighted, "term")
-                 .groupBy("query", "field", "mid")
+                 .groupBy("bag", "field", "mid")
                  .agg(F.sum(F.col("bm25") * F.col("qtf")).alias("s")))
-    best = per_field.groupBy("query", "mid").agg(F.max("s").alias("r"))
-    return top_n(best, ["query"], desc_score("r"), n).select(
-        "query", F.col("rank").cast("int"), "mid", "r")
+    best = per_field.groupBy("bag", "mid").agg(F.max("s").alias("r"))
+    ranked = top_n(best, ["bag"], desc_score("r"), n)
+    return texts.join(ranked, "bag").select("query", F.col("rank").cast("int"), "mid", "r")
 
 
 def allowed_edits(length):
@@ -100,14 +107,15 @@ def fuzzy_genre_search(queries: DataFrame, postings: DataFrame, n: int = 100) ->
     ``1 - edits / min(len(q), len(term))`` and a movie's ``r`` is its best
     matching term.  Candidate terms are found by an equi-join on length (a
     term can only be within ``e`` edits if the lengths differ by at most
-    ``e``), so no query meets every term.  Returns ``query, rank, mid, r``."""
+    ``e``), so no query meets every term.  Each distinct ``q`` is searched
+    once.  Returns ``query, rank, mid, r``."""
     genre_post = postings.filter(F.col("field") == "genres").select("term", "mid")
     vocab = genre_post.select("term").distinct().withColumn("tlen", F.length("term"))
-    q = (queries.select("query").distinct()
-         .withColumn("q", F.lower("query"))
+    texts = queries.select("query").distinct().withColumn("q", F.lower("query"))
+    q = (texts.select("q").distinct()
          .withColumn("qlen", F.length("q"))
          .withColumn("allow", allowed_edits(F.col("qlen"))))
-    by_len = q.select("query", "q", "qlen", "allow",
+    by_len = q.select("q", "qlen", "allow",
                       F.explode(F.sequence(F.col("qlen") - F.col("allow"),
                                            F.col("qlen") + F.col("allow"))).alias("tlen"))
     edits = F.levenshtein(F.col("q"), F.col("term"), 2)
@@ -115,10 +123,10 @@ def fuzzy_genre_search(queries: DataFrame, postings: DataFrame, n: int = 100) ->
                .withColumn("edits", edits)
                .filter((F.col("edits") >= 0) & (F.col("edits") <= F.col("allow")))
                .withColumn("score", 1 - F.col("edits") / F.least(F.col("qlen"), F.col("tlen"))))
-    per_movie = (matched.select("query", "term", "score").join(genre_post, "term")
-                 .groupBy("query", "mid").agg(F.max("score").alias("r")))
-    return top_n(per_movie, ["query"], desc_score("r"), n).select(
-        "query", F.col("rank").cast("int"), "mid", "r")
+    per_movie = (matched.select("q", "term", "score").join(genre_post, "term")
+                 .groupBy("q", "mid").agg(F.max("score").alias("r")))
+    ranked = top_n(per_movie, ["q"], desc_score("r"), n)
+    return texts.join(ranked, "q").select("query", F.col("rank").cast("int"), "mid", "r")
 
 
 def more_like_this(seeds: DataFrame, postings: DataFrame, n: int = 10, max_terms: int = 25,

@@ -72,23 +72,26 @@ def run_statistics(movies: DataFrame, ratings: DataFrame, out_dir: str, n: int =
 
     Writes ``rating_counts``, ``monthly_rating_counts``, ``average_scores`` and
     ``genre_top_movies`` (nested, one list per genre) under ``out_dir`` and
-    returns their paths.  Counts and means come from one aggregation pass over
-    the ratings; the per-movie result is small (one row per movie) and is
-    written once and reused for the genre lists.
+    returns their paths.  The ratings are scanned once: a monthly aggregate
+    keeps each (month, movie)'s count and score sum, and the per-movie counts
+    and means are rolled up from it.
     """
-    per_movie = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"),
-                                           F.avg("score").alias("avg"))
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
-             ["per_movie", "rating_counts", "monthly_rating_counts", "average_scores",
+             ["monthly", "rating_counts", "monthly_rating_counts", "average_scores",
               "genre_top_movies"]}
-    write_table(per_movie, paths["per_movie"], cluster_by=["mid"])
+    monthly = (stats.rating_months(ratings).groupBy("yearmonth", "mid")
+               .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("total")))
+    write_table(monthly, paths["monthly"], cluster_by=["yearmonth", "mid"])
     spark = ratings.sparkSession
-    stored = spark.read.parquet(paths["per_movie"])
-    write_table(stored.select("mid", "count"), paths["rating_counts"], cluster_by=["mid"])
-    write_table(stored.select("mid", "avg"), paths["average_scores"], cluster_by=["mid"])
-    write_table(stats.monthly_rating_counts(ratings), paths["monthly_rating_counts"],
+    stored = spark.read.parquet(paths["monthly"])
+    write_table(stored.select("yearmonth", "mid", "count"), paths["monthly_rating_counts"],
                 cluster_by=["yearmonth", "mid"])
-    top = catalog.genre_top_movies(movies, stored.select("mid", "avg"), n)
+    per_movie = (stored.groupBy("mid").agg(F.sum("count").alias("count"),
+                                           F.sum("total").alias("total"))
+                 .select("mid", "count", (F.col("total") / F.col("count")).alias("avg")))
+    write_table(per_movie.select("mid", "count"), paths["rating_counts"], cluster_by=["mid"])
+    write_table(per_movie.select("mid", "avg"), paths["average_scores"], cluster_by=["mid"])
+    top = catalog.genre_top_movies(movies, spark.read.parquet(paths["average_scores"]), n)
     write_table(lists.nest_recs(top, "genre", rid="mid", r="avg"), paths["genre_top_movies"])
     return paths
 

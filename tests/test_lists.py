@@ -48,3 +48,12 @@ def test_trim_and_tags_odd_text(spark):
                                  "uid bigint, mid bigint, tag string, timestamp bigint")
     got = stats.tags_per_movie(tags).first().tags
     assert got == "|B|a|b|\U0001F600"
+
+
+def test_per_request_caps_fan_out(spark):
+    ranked = spark.createDataFrame([(1, 10, 3.0), (2, 11, 2.0)], "rank int, mid bigint, r double")
+    # Made-up requests: one asks for far more rows than exist, one for none.
+    reqs = spark.createDataFrame([(1, 2147483647), (2, 1), (3, 0), (4, -5)],
+                                 "request_id bigint, n int")
+    got = sorted((r.request_id, r.rank) for r in lists.per_request(ranked, reqs).collect())
+    assert got == [(1, 1), (1, 2), (2, 1)]
