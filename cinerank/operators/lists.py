@@ -101,9 +101,9 @@ def per_request(global_list: DataFrame, requests: DataFrame, n_col: str = "n") -
     length, and equi-joined on rank: the expanded rows are exactly the rows
     served, whatever length a request asks for."""
     size = global_list.count()
-    wanted = requests.select("request_id", F.explode(
-        F.sequence(F.lit(1), F.least(F.greatest(F.col(n_col), F.lit(0)), F.lit(size)))
-    ).alias("rank")).filter(F.col("rank") >= 1)
+    upto = F.least(F.col(n_col), F.lit(size))
+    ranks = F.when(upto >= 1, F.sequence(F.lit(1), upto)).otherwise(F.array().cast("array<int>"))
+    wanted = requests.select("request_id", F.explode(ranks).alias("rank"))
     return wanted.join(global_list, "rank")
 
 
