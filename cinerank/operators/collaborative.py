@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.operators.lists import desc_score, top_n
+from cinerank.session import checkpoint_root
 
 DEFAULT_BLOCK = 2048
 
@@ -37,11 +38,15 @@ def dot(a, b):
 
 def train_als(ratings: DataFrame, rank: int = 50, max_iter: int = 5, reg: float = 0.01,
               seed: int = 42, user_col: str = "uid", item_col: str = "mid",
-              rating_col: str = "score") -> ALSModel:
+              rating_col: str = "score", checkpoint_every: int = 10) -> ALSModel:
     """Explicit-feedback alternating least squares on ``uid, mid, score``.
 
-    Every row counts (repeats included); ids must fit in 32-bit integers."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col,
+    Every row counts (repeats included); ids must fit in 32-bit integers.
+    Factor lineage is checkpointed to the session's shared checkpoint folder
+    every ``checkpoint_every`` iterations, so a lost executor never replays
+    the whole training."""
+    checkpoint_root(ratings.sparkSession)
+    als = ALS(checkpointInterval=checkpoint_every, rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col,
               itemCol=item_col, ratingCol=rating_col, coldStartStrategy="drop",
               implicitPrefs=False, nonnegative=False)
     return als.fit(ratings.select(user_col, item_col, rating_col))
@@ -269,6 +274,7 @@ def tune_als(ratings: DataFrame, ranks=(30, 40, 50, 60, 70), regs=(1.0, 0.1, 0.0
     from pyspark.ml.tuning import ParamGridBuilder
     train = ratings.select("uid", "mid", "score")
     test = (validation if validation is not None else ratings).select("uid", "mid", "score")
+    checkpoint_root(ratings.sparkSession)
     als = ALS(maxIter=max_iter, seed=seed, userCol="uid", itemCol="mid", ratingCol="score",
               coldStartStrategy="drop", implicitPrefs=False)
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()

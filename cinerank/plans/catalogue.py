@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import trim_ascii
 from cinerank.operators import catalog, lookups, search, stats
 from cinerank.plans.statistics import AVERAGE_SCORES_SQL, TRIM_CHARS
 from cinerank.schemas import MOVIE_TEXT_FIELDS

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import request_seconds
-from cinerank.operators import events, lookups, maintenance, search, stats
+from cinerank.operators import events, lookups, maintenance, search
 from cinerank.plans.catalogue import TRIM_CHARS, search_documents
 from cinerank.plans.feeds import KNOWN_REQUESTS_SQL
 from cinerank.session import new_run_dir
