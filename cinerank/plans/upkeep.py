@@ -263,3 +263,31 @@ RECENT_HISTORY_QUARANTINE_SQL = f"""
 SELECT uid, CAST(pos AS INTEGER) AS pos, entries[pos] AS entry
 FROM (SELECT uid, unnest(generate_series(1, len(entries))) AS pos, entries FROM recent_dump)
 WHERE (uid, pos) NOT IN (SELECT (uid, pos) FROM ({IMPORT_RECENT_HISTORY_SQL}))"""
+
+# The user-name hash in DuckDB: UTF-16 code units (surrogate pairs above
+# U+FFFF), folded as h = 31 * h + unit modulo 2^32, read as signed 32 bits.
+NAME_HASH_SQL = """
+CASE WHEN username = '' THEN 0 ELSE list_reduce(list_prepend(CAST(0 AS BIGINT), flatten(
+  list_transform(string_split(username, ''), lambda ch:
+    CASE WHEN unicode(ch) > 65535
+         THEN [CAST(55296 + (unicode(ch) - 65536) // 1024 AS BIGINT),
+               CAST(56320 + (unicode(ch) - 65536) % 1024 AS BIGINT)]
+         ELSE [CAST(unicode(ch) AS BIGINT)] END))),
+  lambda h, c: (h * 31 + c) % 4294967296) END"""
+
+REGISTER_USERS_JOB_SQL = f"""
+WITH r AS (SELECT request_id, username, ts, {NAME_HASH_SQL} AS h
+           FROM api_requests WHERE route = 'register' AND username IS NOT NULL),
+s AS (SELECT request_id, username, ts,
+             CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS uid,
+             username IN (SELECT username FROM users) AS taken,
+             row_number() OVER (PARTITION BY username ORDER BY ts, request_id) > 1 AS dup
+      FROM r),
+c AS (SELECT s.*, uid IN (SELECT uid FROM users) AS held FROM s),
+w AS (SELECT uid, min((ts, request_id)) AS win FROM c
+      WHERE NOT taken AND NOT dup AND NOT held GROUP BY uid),
+d AS (SELECT c.request_id, c.username, c.uid,
+             CASE WHEN taken THEN 'taken' WHEN dup THEN 'duplicate'
+                  WHEN held OR (c.ts, c.request_id) <> w.win THEN 'collision' END AS reason
+      FROM c LEFT JOIN w USING (uid))
+SELECT request_id, username, CAST(uid AS BIGINT) AS uid, reason IS NULL AS accepted, reason FROM d"""

@@ -14,6 +14,7 @@ CASES = [
     (up.upsert_ratings, up.UPSERT_RATINGS_SQL),
     (up.import_recent_history, up.IMPORT_RECENT_HISTORY_SQL),
     (up.parse_rating_events_batch, up.LOG_EVENTS_SQL),
+    (up.register_users_job, up.REGISTER_USERS_JOB_SQL),
 ]
 
 
