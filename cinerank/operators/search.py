@@ -20,15 +20,23 @@ B = 0.75
 
 
 def text_tokens(text):
-    """Maximal runs of letters and digits, each lower-cased."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0),
-                       lambda t: F.lower(t))
+    """Maximal runs of letters and digits, each lower-cased.
+
+    Runs are found first and lower-cased after (lower-casing can change what
+    counts as a letter); they are lower-cased in one call over the runs
+    joined by spaces, which keeps word boundaries, then split again."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    joined = F.lower(F.array_join(runs, " "))
+    return F.when(F.size(runs) > 0, F.split(joined, " ")).otherwise(runs)
 
 
 def build_postings(docs: DataFrame, fields: list[str] = SEARCH_FIELDS,
                    key: str = "mid") -> DataFrame:
     """``field, term, mid, tf, dl``: one row per term occurring in a field of
     a document, with its count there and the field's token count."""
+    # The catalogue is small but its texts are long; spread the documents over
+    # all cores before tokenising.
+    docs = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, key)
     stacked = docs.select(key, F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("text"))
         for f in fields])).alias("f"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import catalog, lookups, search, stats
 from cinerank.plans.statistics import AVERAGE_SCORES_SQL, TRIM_CHARS
 from cinerank.schemas import MOVIE_TEXT_FIELDS
-from cinerank.session import new_run_dir
+from cinerank.session import materialise, new_run_dir
 from cinerank.sources import read_table, write_table
 
 
@@ -85,15 +85,18 @@ def load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def movie_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings of the search documents built from the stored tables."""
+    """Postings of the search documents built from the stored tables,
+    materialised once: every search reads them several times."""
     docs = search_documents(read_table(spark, data_dir, "movies"),
                             read_table(spark, data_dir, "tags"))
-    return search.build_postings(docs)
+    return materialise(search.build_postings(docs))
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term postings ``field, term, mid, tf, dl`` of the movie search documents."""
-    return movie_postings(spark, data_dir)
+    docs = search_documents(read_table(spark, data_dir, "movies"),
+                            read_table(spark, data_dir, "tags"))
+    return search.build_postings(docs)
 
 
 def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:

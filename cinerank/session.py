@@ -88,3 +88,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def new_checkpoint_dir(spark: SparkSession, job: str) -> str:
     """A fresh streaming checkpoint location for one run of ``job``."""
     return _join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back.
+
+    Used for intermediates that a plan reads several times (postings, parsed
+    log events, similarity edges): they are computed once, and the written
+    copy cuts the lineage, so a lost executor re-reads files instead of
+    recomputing the whole chain.  (``DataFrame.checkpoint`` would compute an
+    unpersisted plan twice.)"""
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
