@@ -45,8 +45,11 @@ def train_als(ratings: DataFrame, rank: int = 50, max_iter: int = 5, reg: float
     Factor lineage is checkpointed to the session's shared checkpoint folder
     every ``checkpoint_every`` iterations, so a lost executor never replays
     the whole training."""
-    checkpoint_root(ratings.sparkSession)
-    als = ALS(checkpointInterval=checkpoint_every, rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col,
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    als = ALS(checkpointInterval=checkpoint_every, numUserBlocks=blocks, numItemBlocks=blocks,
+              rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col,
               itemCol=item_col, ratingCol=rating_col, coldStartStrategy="drop",
               implicitPrefs=False, nonnegative=False)
     return als.fit(ratings.select(user_col, item_col, rating_col))
@@ -205,18 +208,22 @@ RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("m
 
 def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
               exclude: DataFrame | None = None, min_score: float = 0.0,
-              digits: int = 9, block: int = DEFAULT_BLOCK) -> DataFrame:
+              digits: int = 9, user_block: int = 8192, item_block: int = 16384,
+              chunk: int = 1024) -> DataFrame:
     """Best ``n`` items per user by predicted score (dot product), keeping
     only predictions ``> min_score``.  With ``exclude`` (``uid, mid`` rows,
     for example the ratings), those items are removed *before* the cut, so
     lists are not shortened.  Returns ``uid, rank, mid, r``.
 
-    Users and items are hashed into blocks; each (user block, item block)
-    pair is scored in one task, which keeps only each user's best ``n`` (and
-    ties at the boundary); a final top-``n`` per user merges the blocks with a
-    map-side limit."""
+    Users and items are hashed into blocks and every (user block, item block)
+    pair is scored in one task.  Each user's vector travels once per item
+    block and each item's once per user block, so blocks are large; inside
+    the task the items are scored ``chunk`` at a time, which bounds memory,
+    and only each user's best ``n`` per chunk (with ties at the boundary)
+    leave the task.  A final top-``n`` per user, limited map-side, merges
+    them."""
     users = user_factors.select("id", F.col("features").alias("v"))
-    n_ub = _blocks(users.count(), block)
+    n_ub = _blocks(users.count(), user_block)
     if exclude is not None:
         rated = (exclude.select(F.col("uid").alias("id"), "mid")
                  .groupBy("id").agg(F.collect_set("mid").alias("rated")))
@@ -224,7 +231,7 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
     else:
         users = users.withColumn("rated", F.lit(None).cast("array<bigint>"))
     items = item_factors.select("id", F.col("features").alias("v"))
-    n_ib = _blocks(items.count(), block)
+    n_ib = _blocks(items.count(), item_block)
     u = _with_block(users, n_ub).select(
         F.col("blk").alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
         F.lit(0).alias("side"), "id", "v", "rated")
@@ -232,30 +239,47 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"), F.col("blk").alias("ib"),
         F.lit(1).alias("side"), "id", "v", F.lit(None).cast("array<bigint>").alias("rated"))
 
+    def best_in_chunk(s: np.ndarray, valid: np.ndarray):
+        rounded = np.where(valid, np.round(s, digits), -np.inf)
+        k = min(n, s.shape[1])
+        # Keep each user's k best and every tie of the k-th: the final top-n
+        # across chunks and blocks orders them exactly.
+        kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
+        return np.nonzero(valid & (rounded >= kth[:, None]))
+
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         us = pdf[pdf["side"] == 0]
         its = pdf[pdf["side"] == 1]
         if len(us) == 0 or len(its) == 0:
             return pd.DataFrame({"uid": [], "mid": [], "r": []})
+        user_ids = us["id"].to_numpy()
         item_ids = its["id"].to_numpy()
-        s = _as_matrix(us["v"]) @ _as_matrix(its["v"]).T
-        valid = s > min_score
+        uvec = _as_matrix(us["v"])
+        ivec = _as_matrix(its["v"])
         rated = us["rated"].to_numpy()
         lengths = np.array([0 if x is None else len(x) for x in rated])
         if lengths.sum():
-            rows = np.repeat(np.arange(len(us)), lengths)
-            mids = np.concatenate([np.asarray(x, np.int64) for x in rated if x is not None])
-            cols = pd.Series(np.arange(len(item_ids)), index=item_ids).reindex(mids).to_numpy()
-            hit = ~np.isnan(cols)
-            valid[rows[hit], cols[hit].astype(np.int64)] = False
-        rounded = np.where(valid, np.round(s, digits), -np.inf)
-        k = min(n, s.shape[1])
-        # Keep each user's k best and every tie of the k-th: the final
-        # top-n across item blocks orders them exactly.
-        kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
-        r_idx, c_idx = np.nonzero(valid & (rounded >= kth[:, None]))
-        return pd.DataFrame({"uid": us["id"].to_numpy()[r_idx], "mid": item_ids[c_idx],
-                             "r": s[r_idx, c_idx]})
+            rated_rows = np.repeat(np.arange(len(us)), lengths)
+            rated_mids = np.concatenate([np.asarray(x, np.int64) for x in rated if x is not None])
+            rated_cols = (pd.Series(np.arange(len(item_ids)), index=item_ids)
+                          .reindex(rated_mids).to_numpy())
+            hit = ~np.isnan(rated_cols)
+            rated_rows, rated_cols = rated_rows[hit], rated_cols[hit].astype(np.int64)
+        else:
+            rated_rows = rated_cols = np.zeros(0, np.int64)
+        out_u, out_m, out_r = [], [], []
+        for start in range(0, len(item_ids), chunk):
+            stop = min(start + chunk, len(item_ids))
+            s = uvec @ ivec[start:stop].T
+            valid = s > min_score
+            inside = (rated_cols >= start) & (rated_cols < stop)
+            valid[rated_rows[inside], rated_cols[inside] - start] = False
+            r_idx, c_idx = best_in_chunk(s, valid)
+            out_u.append(user_ids[r_idx])
+            out_m.append(item_ids[start + c_idx])
+            out_r.append(s[r_idx, c_idx])
+        return pd.DataFrame({"uid": np.concatenate(out_u), "mid": np.concatenate(out_m),
+                             "r": np.concatenate(out_r)})
 
     # One partition per block pair: a fixed-count repartition is kept as is by
     # adaptive execution, so the heavy groups are never merged into one task.

@@ -34,7 +34,8 @@ def test_block_products_match_brute_force(spark, block):
             if a != b and round(c, 9) > 0.3:
                 expect.add((a, b))
     assert sims == expect
-    recs = collaborative.user_recs(udf_, idf, 5, exclude=rdf, block=block).collect()
+    recs = collaborative.user_recs(udf_, idf, 5, exclude=rdf, user_block=block,
+                                   item_block=block, chunk=max(1, block // 2)).collect()
     got = {}
     for r in recs:
         got.setdefault(r.uid, []).append((r.rank, r.mid))
