@@ -244,49 +244,96 @@ NESTED_RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()),
                                    T.StructField("recs", schemas.RECS)])
 
 
-def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, ratings: DataFrame,
-                 sims: DataFrame) -> None:
+USER_BUCKETS = 1024
+BUCKET_COL = "ub"
+EVENT_BUCKETED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
+    T.StructField(BATCH_COL, T.LongType()), T.StructField(BUCKET_COL, T.IntegerType())])
+RATED_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
+                             T.StructField(BUCKET_COL, T.IntegerType())])
+
+
+def user_bucket(uid, buckets: int = USER_BUCKETS):
+    """Bucket of a user id; rated-set tables are partitioned by it."""
+    return F.pmod(F.xxhash64(uid), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def prepare_rated_base(ratings: DataFrame, out_dir: str, buckets: int = USER_BUCKETS) -> str:
+    """Write the rated ``(uid, mid)`` pairs of the stored ratings once,
+    partitioned by user bucket, so each micro-batch reads only the buckets of
+    the users it touches.  A restarted job reuses the written copy."""
+    path = f"{out_dir}/rated_base"
+    if not _exists(ratings.sparkSession, f"{path}/_SUCCESS"):
+        (ratings.select("uid", "mid").distinct()
+         .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets))
+         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
+    return path
+
+
+def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, rated_base: str,
+                 sims: DataFrame, buckets: int) -> None:
     spark = batch.sparkSession
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fresh = batch.filter(F.col("kind") == "event").select(
             "seq", "uid", "mid", "score", "timestamp")
-        fresh.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/events", batch_id))
+        (fresh.withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets))
+         .write.mode("overwrite").partitionBy(BUCKET_COL)
+         .parquet(_batch_path(f"{out_dir}/events", batch_id)))
         time_ordered_deltas(fresh).write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/rating_deltas", batch_id))
-        touched = batch.select("uid").distinct()
+        touched = (batch.select("uid").distinct()
+                   .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets)).persist())
+        # The touched buckets are at most ``buckets`` small numbers: filtering
+        # on them prunes every other partition of the rated-set tables.
+        wanted = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
         history = batch.filter(F.col("kind") == "history").select("uid", "pos", "mid", "score")
-        logged = (read_batches(spark, f"{out_dir}/events", EVENT_SCHEMA)
-                  .filter(F.col(BATCH_COL) <= batch_id)
-                  .join(touched, "uid", "left_semi"))
-        rated = realtime.rated_pairs(ratings.join(touched, "uid", "left_semi"), logged)
+        logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
+                  .filter(F.col(BUCKET_COL).isin(wanted) & (F.col(BATCH_COL) <= batch_id))
+                  .join(touched, [BUCKET_COL, "uid"], "left_semi"))
+        stored = (spark.read.schema(RATED_SCHEMA).parquet(rated_base)
+                  .filter(F.col(BUCKET_COL).isin(wanted))
+                  .join(touched, [BUCKET_COL, "uid"], "left_semi"))
+        rated = realtime.rated_pairs(stored, logged)
         triggers = history.filter(F.col("pos") == 1).select("uid", "mid")
         candidates = realtime.unseen_neighbours(triggers, sims, rated)
         scored = realtime.realtime_scores(candidates, history, sims)
         ranked = lists.top_n(scored, ["uid"], lists.desc_score("r"), realtime.CANDIDATES)
         nested = lists.nest_recs(ranked, "uid")
-        store = (touched.join(nested, "uid", "left")
+        store = (touched.select("uid").join(nested, "uid", "left")
                  .select("uid", F.coalesce("recs", F.array().cast(schemas.RECS)).alias("recs")))
         store.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/recs", batch_id))
+        touched.unpersist()
     finally:
         batch.unpersist()
 
 
 def start_stream_recs(lines: DataFrame, ratings: DataFrame, sims: DataFrame, out_dir: str,
                       checkpoint: str, available_now: bool = False,
-                      interval: str = "2 seconds") -> list[StreamingQuery]:
+                      interval: str = "2 seconds",
+                      buckets: int = USER_BUCKETS) -> list[StreamingQuery]:
     """Real-time recommendation job.
 
     Keeps recent-history state per user; every micro-batch stores its
     accepted events (the rated set and the ratings upsert read them), then
     rebuilds the list of each touched user from the trigger's unseen
     neighbours scored against the history, and stores it nested, an empty
-    list included, under ``out_dir/recs``.  A second query diverts malformed
-    events to ``out_dir/quarantine``.  ``sims`` is loaded once, at start."""
+    list included, under ``out_dir/recs``.  Rated sets are read from tables
+    partitioned by user bucket, so a micro-batch never scans the whole
+    ratings table.  A second query diverts malformed events to
+    ``out_dir/quarantine``.  ``sims`` is loaded once, at start."""
+    rated_base = prepare_rated_base(ratings, out_dir, buckets)
     accepted, _ = events.parse_rating_events(lines)
     recs = (_writer(recent_history(accepted), f"{checkpoint}/lists", available_now, interval)
             .outputMode("update")
-            .foreachBatch(lambda df, bid: _write_lists(df, bid, out_dir, ratings, sims))
+            .foreachBatch(lambda df, bid: _write_lists(df, bid, out_dir, rated_base, sims,
+                                                       buckets))
             .start())
     bad = events.split_events(lines).filter(~F.col("ok")).select("seq", "payload")
     quarantine = (_writer(bad, f"{checkpoint}/quarantine", available_now, interval)
