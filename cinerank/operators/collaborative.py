@@ -223,7 +223,12 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
     leave the task.  A final top-``n`` per user, limited map-side, merges
     them."""
     users = user_factors.select("id", F.col("features").alias("v"))
-    n_ub = _blocks(users.count(), user_block)
+    n_users = users.count()
+    # At least about two user blocks per core, so small inputs still use the
+    # whole cluster; large inputs are bounded by ``user_block``.
+    cores = user_factors.sparkSession.sparkContext.defaultParallelism
+    user_block = max(1, min(user_block, max(256, math.ceil(n_users / (2 * cores)))))
+    n_ub = _blocks(n_users, user_block)
     if exclude is not None:
         rated = (exclude.select(F.col("uid").alias("id"), "mid")
                  .groupBy("id").agg(F.collect_set("mid").alias("rated")))
