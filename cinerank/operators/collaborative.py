@@ -174,8 +174,7 @@ def item_similarity_pruned(item_factors: DataFrame, threshold: float = 0.6, digi
     k = _blocks(unit.count(), block)
     spark = item_factors.sparkSession
     if k == 1:
-        pairs = spark.createDataFrame([(0, 0)], "b int, p int")
-        return _similar_blocks(unit.withColumn("blk", F.lit(0)), pairs, threshold, digits)
+        return item_similarity(item_factors, threshold, digits, block)
     model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="vec",
                    predictionCol="blk", maxIter=10).fit(unit.withColumn("vec", array_to_vector("v")))
     blocked = model.transform(unit.withColumn("vec", array_to_vector("v"))).select(
