@@ -343,7 +343,7 @@ def start_stream_recs(lines: DataFrame, ratings: DataFrame, sims: DataFrame, out
 
 def stored_lists(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current real-time lists in long form ``uid, rank, mid, r``."""
-    store = latest_per_key(read_batches(spark, f"{out_dir}/recs", NESTED_RECS_SCHEMA), "uid")
+    store = latest_per_key(read_versions(spark, f"{out_dir}/recs", NESTED_RECS_SCHEMA), "uid")
     return lists.explode_recs(store, "uid")
 
 
@@ -369,10 +369,90 @@ def stream_ratings(spark: SparkSession, ratings: DataFrame, out_dir: str) -> Dat
     """The ratings table with the recommendation job's accepted events merged
     in, as ``upsert_ratings`` does: the latest event by time wins, the first
     stored timestamp stays.  Per-batch deltas are merged on read."""
-    deltas = read_batches(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA)
+    deltas = read_versions(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA)
     as_events = (deltas.select("uid", "mid", F.col("last_score").alias("score"),
                                F.col("last_ts").alias("timestamp"), F.col("last_seq").alias("seq"))
                  .unionByName(deltas.select("uid", "mid", F.col("first_score").alias("score"),
                                             F.col("first_ts").alias("timestamp"),
                                             F.col("first_seq").alias("seq"))))
     return upsert_ratings(ratings, as_events)
+
+
+# ---- compaction of per-batch folders ------------------------------------------------
+
+COMPACTED = "_compacted"
+
+
+def _list_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the sub-folders ``<prefix>N`` directly under ``root``."""
+    if not _exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows written per micro-batch under ``root``, starting from the newest
+    compacted snapshot: the snapshot plus only the batches after it.  Folder
+    names starting with '_' are not read as batches."""
+    snapshots = _list_ids(spark, f"{root}/{COMPACTED}", "upto=")
+    batches = read_batches(spark, root, schema)
+    if not snapshots:
+        return batches
+    upto = snapshots[-1]
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+    snapshot = spark.read.schema(full).parquet(f"{root}/{COMPACTED}/upto={upto}")
+    return snapshot.unionByName(batches.filter(F.col(BATCH_COL) > upto))
+
+
+def compact_versions(spark: SparkSession, root: str, schema: T.StructType, reduce) -> int:
+    """Fold every batch written so far under ``root`` into a new snapshot.
+
+    ``reduce`` turns all versions (with ``batch_id``) into the rows to keep,
+    for example the latest version per key.  The snapshot is written under
+    ``root/_compacted/upto=N`` for the newest batch ``N``; later readers start
+    from it, so reads stay proportional to the live rows plus the batches
+    since the last compaction.  Nothing is deleted.  Returns ``N`` (-1 when
+    there is nothing to compact)."""
+    ids = _list_ids(spark, root, f"{BATCH_COL}=")
+    if not ids:
+        return -1
+    upto = ids[-1]
+    rows = reduce(read_versions(spark, root, schema).filter(F.col(BATCH_COL) <= upto))
+    rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/upto={upto}")
+    return upto
+
+
+def latest_rows(key: str):
+    """Reducer keeping each key's newest version."""
+    def reduce(versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy(key).agg(F.max(BATCH_COL).alias(BATCH_COL))
+        return versions.join(newest, [key, BATCH_COL])
+    return reduce
+
+
+def merged_deltas(versions: DataFrame) -> DataFrame:
+    """Reducer folding time-ordered rating deltas to one row per pair."""
+    last = F.max(F.struct("last_ts", "last_seq", "last_score"))
+    first = F.min(F.struct("first_ts", "first_seq", "first_score"))
+    return (versions.groupBy("uid", "mid").agg(last.alias("l"), first.alias("f"),
+                                               F.max(BATCH_COL).alias(BATCH_COL))
+            .select("uid", "mid", "l.last_ts", "l.last_seq", "l.last_score",
+                    "f.first_ts", "f.first_seq", "f.first_score", BATCH_COL))
+
+
+def compact_stream_recs(spark: SparkSession, out_dir: str) -> dict:
+    """Compact the stores of the real-time recommendation job: the list store
+    (newest list per user) and the rating deltas (one row per pair)."""
+    return {
+        "recs": compact_versions(spark, f"{out_dir}/recs", NESTED_RECS_SCHEMA, latest_rows("uid")),
+        "rating_deltas": compact_versions(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA,
+                                          merged_deltas),
+    }

@@ -150,3 +150,32 @@ def test_upsert_ratings_worked_example(spark):
 def test_batch_recent_ratings_match_parser(spark, tiny):
     assert rt_plans.recent_ratings(spark, tiny).count() > 0
     assert upkeep.parse_rating_events_batch(spark, tiny).count() > 0
+
+
+def test_compaction_keeps_results(spark, tiny, scratch, staged):
+    src, paths = staged
+    ratings = spark.read.parquet(tiny + "/ratings.parquet")
+    # Similarity edges built by the test: movies whose ids share a last digit.
+    mids = ratings.select("mid").distinct()
+    sims = (mids.alias("a").join(mids.alias("b"),
+                                 (F.col("a.mid") % 10 == F.col("b.mid") % 10)
+                                 & (F.col("a.mid") != F.col("b.mid")))
+            .select(F.col("a.mid").alias("mid"), F.col("b.mid").alias("rid"),
+                    (0.61 + ((F.col("a.mid") + F.col("b.mid")) % 37) / 100.0).alias("r")))
+    out, ckpt = scratch + "/recs", scratch + "/ckpt-recs"
+    start = (lambda lines, o, c, **kw: jobs.start_stream_recs(lines, ratings, sims, o, c, **kw))
+    for p in paths[:2]:
+        _land(p)
+    _run(spark, start, src, out, ckpt)
+    before_lists = _rounded(jobs.stored_lists(spark, out)).collect()
+    done = jobs.compact_stream_recs(spark, out)
+    assert done["recs"] >= 0
+    after = _rounded(jobs.stored_lists(spark, out)).collect()
+    assert sorted(before_lists) == sorted(after)
+    for p in paths[2:]:
+        _land(p)
+    _run(spark, start, src, out, ckpt)
+    log = spark.read.parquet(tiny + "/rating_log.parquet")
+    accepted, _ = events.parse_rating_events(log)
+    _same(jobs.stored_lists(spark, out), realtime.stream_lists(accepted, ratings, sims))
+    _same(jobs.stream_ratings(spark, ratings, out), maintenance.upsert_ratings(ratings, accepted))
