@@ -276,6 +276,42 @@ def prepare_rated_base(ratings: DataFrame, out_dir: str, buckets: int = USER_BUC
     return path
 
 
+def _rated_pairs(spark: SparkSession, out_dir: str, rated_base: str, touched: DataFrame,
+                 wanted: list[int], batch_id: int) -> DataFrame:
+    """Rated pairs of the touched users: the newest compacted snapshot of
+    rated pairs (or the base pairs) plus the events stored since, reading
+    only the touched user buckets."""
+    snapshots = _list_ids(spark, f"{out_dir}/rated/{COMPACTED}", "upto=")
+    upto = snapshots[-1] if snapshots else -1
+    base_path = f"{out_dir}/rated/{COMPACTED}/upto={upto}" if snapshots else rated_base
+    stored = (spark.read.schema(RATED_SCHEMA).parquet(base_path)
+              .filter(F.col(BUCKET_COL).isin(wanted)))
+    logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
+              .filter(F.col(BUCKET_COL).isin(wanted) & (F.col(BATCH_COL) > upto)
+                      & (F.col(BATCH_COL) <= batch_id)))
+    return realtime.rated_pairs(stored.join(touched, [BUCKET_COL, "uid"], "left_semi"),
+                                logged.join(touched, [BUCKET_COL, "uid"], "left_semi"))
+
+
+def compact_rated(spark: SparkSession, out_dir: str, rated_base: str) -> int:
+    """Fold the events stored so far into a snapshot of rated pairs,
+    partitioned by user bucket, under ``out_dir/rated/_compacted/upto=N``."""
+    ids = _list_ids(spark, f"{out_dir}/events", f"{BATCH_COL}=")
+    if not ids:
+        return -1
+    upto = ids[-1]
+    snapshots = _list_ids(spark, f"{out_dir}/rated/{COMPACTED}", "upto=")
+    prev = snapshots[-1] if snapshots else -1
+    base_path = f"{out_dir}/rated/{COMPACTED}/upto={prev}" if snapshots else rated_base
+    stored = spark.read.schema(RATED_SCHEMA).parquet(base_path)
+    logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
+              .filter((F.col(BATCH_COL) > prev) & (F.col(BATCH_COL) <= upto))
+              .select("uid", "mid", BUCKET_COL))
+    (stored.unionByName(logged).distinct().write.mode("overwrite").partitionBy(BUCKET_COL)
+     .parquet(f"{out_dir}/rated/{COMPACTED}/upto={upto}"))
+    return upto
+
+
 def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, rated_base: str,
                  sims: DataFrame, buckets: int) -> None:
     spark = batch.sparkSession
@@ -294,13 +330,7 @@ def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, rated_base: str,
         # on them prunes every other partition of the rated-set tables.
         wanted = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
         history = batch.filter(F.col("kind") == "history").select("uid", "pos", "mid", "score")
-        logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
-                  .filter(F.col(BUCKET_COL).isin(wanted) & (F.col(BATCH_COL) <= batch_id))
-                  .join(touched, [BUCKET_COL, "uid"], "left_semi"))
-        stored = (spark.read.schema(RATED_SCHEMA).parquet(rated_base)
-                  .filter(F.col(BUCKET_COL).isin(wanted))
-                  .join(touched, [BUCKET_COL, "uid"], "left_semi"))
-        rated = realtime.rated_pairs(stored, logged)
+        rated = _rated_pairs(spark, out_dir, rated_base, touched, wanted, batch_id)
         triggers = history.filter(F.col("pos") == 1).select("uid", "mid")
         candidates = realtime.unseen_neighbours(triggers, sims, rated)
         scored = realtime.realtime_scores(candidates, history, sims)
@@ -452,6 +482,7 @@ def compact_stream_recs(spark: SparkSession, out_dir: str) -> dict:
     """Compact the stores of the real-time recommendation job: the list store
     (newest list per user) and the rating deltas (one row per pair)."""
     return {
+        "rated": compact_rated(spark, out_dir, f"{out_dir}/rated_base"),
         "recs": compact_versions(spark, f"{out_dir}/recs", NESTED_RECS_SCHEMA, latest_rows("uid")),
         "rating_deltas": compact_versions(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA,
                                           merged_deltas),

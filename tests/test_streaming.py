@@ -169,7 +169,7 @@ def test_compaction_keeps_results(spark, tiny, scratch, staged):
     _run(spark, start, src, out, ckpt)
     before_lists = _rounded(jobs.stored_lists(spark, out)).collect()
     done = jobs.compact_stream_recs(spark, out)
-    assert done["recs"] >= 0
+    assert done["recs"] >= 0 and done["rated"] >= 0
     after = _rounded(jobs.stored_lists(spark, out)).collect()
     assert sorted(before_lists) == sorted(after)
     for p in paths[2:]:
