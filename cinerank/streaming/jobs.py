@@ -244,7 +244,10 @@ NESTED_RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()),
                                    T.StructField("recs", schemas.RECS)])
 
 
-USER_BUCKETS = 1024
+# Number of user buckets of the rated-set tables.  Keep it fixed for the life
+# of a job (events and base pairs must agree); size it so that one bucket of
+# the rated pairs is a few hundred megabytes.
+USER_BUCKETS = 64
 BUCKET_COL = "ub"
 EVENT_BUCKETED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField(BATCH_COL, T.LongType()), T.StructField(BUCKET_COL, T.IntegerType())])
@@ -270,8 +273,11 @@ def prepare_rated_base(ratings: DataFrame, out_dir: str, buckets: int = USER_BUC
     the users it touches.  A restarted job reuses the written copy."""
     path = f"{out_dir}/rated_base"
     if not _exists(ratings.sparkSession, f"{path}/_SUCCESS"):
-        (ratings.select("uid", "mid").distinct()
-         .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets))
+        pairs = (ratings.select("uid", "mid").distinct()
+                 .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets)))
+        # One task per bucket, rows sorted by user: one file per bucket folder
+        # and tight per-row-group user ranges.
+        (pairs.repartition(buckets, BUCKET_COL).sortWithinPartitions("uid")
          .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
     return path
 
@@ -307,7 +313,8 @@ def compact_rated(spark: SparkSession, out_dir: str, rated_base: str) -> int:
     logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
               .filter((F.col(BATCH_COL) > prev) & (F.col(BATCH_COL) <= upto))
               .select("uid", "mid", BUCKET_COL))
-    (stored.unionByName(logged).distinct().write.mode("overwrite").partitionBy(BUCKET_COL)
+    (stored.unionByName(logged).distinct().repartition(BUCKET_COL).sortWithinPartitions("uid")
+     .write.mode("overwrite").partitionBy(BUCKET_COL)
      .parquet(f"{out_dir}/rated/{COMPACTED}/upto={upto}"))
     return upto
 
@@ -320,6 +327,7 @@ def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, rated_base: str,
         fresh = batch.filter(F.col("kind") == "event").select(
             "seq", "uid", "mid", "score", "timestamp")
         (fresh.withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets))
+         .repartition(BUCKET_COL)
          .write.mode("overwrite").partitionBy(BUCKET_COL)
          .parquet(_batch_path(f"{out_dir}/events", batch_id)))
         time_ordered_deltas(fresh).write.mode("overwrite").parquet(
