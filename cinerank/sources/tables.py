@@ -33,9 +33,13 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
 
 
 def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
-                fmt: str = "parquet", mode: str = "overwrite",
+                fmt: str = "parquet", mode: str = "errorifexists",
                 partitions: int | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Write ``df`` as a new table at ``path``.
+
+    By default the path must not exist yet: jobs write every run to a fresh
+    folder and never replace data they did not create.  Pass ``mode`` to
+    choose otherwise.
 
     ``cluster_by`` range-partitions and sorts the rows so that each file holds
     a narrow key range.  Give a compound key (for example ``mid, uid``) where
