@@ -169,3 +169,19 @@ def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-rated movies of each genre, long form, computed without writing."""
     return genre_top_lists(read_table(spark, data_dir, "movies"),
                            read_table(spark, data_dir, "ratings"), 10)
+
+
+def user_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled half-star histogram (buckets 0..10) of every user with
+    ratings: ``uid, bucket, count``."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return stats.rating_histogram(ratings, stats.distinct_raters(ratings)).select(
+        "uid", F.col("bucket").cast("int"), "count")
+
+
+USER_RATING_HISTOGRAMS_SQL = """
+WITH g AS (SELECT uid, unnest(range(0, 11)) AS bucket FROM (SELECT DISTINCT uid FROM ratings)),
+c AS (SELECT uid, CAST(floor(score * 2 + 0.5) AS INTEGER) AS bucket, count(*) AS n
+      FROM ratings GROUP BY ALL)
+SELECT g.uid, CAST(g.bucket AS INTEGER) AS bucket, coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c USING (uid, bucket)"""

@@ -14,6 +14,8 @@ CASES = [
     (st.hot_movies, st.HOT_MOVIES_SQL),
     (st.genre_membership, st.GENRE_MEMBERSHIP_SQL),
     (st.newest_movies_text_order, st.NEWEST_MOVIES_TEXT_ORDER_SQL),
+    (st.genre_top_movies, st.GENRE_TOP_MOVIES_SQL),
+    (st.user_rating_histograms, st.USER_RATING_HISTOGRAMS_SQL),
 ]
 
 
