@@ -14,6 +14,7 @@ thresholds or cuts its output before anything is shuffled again.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -295,21 +296,25 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
 
 
 def tune_als(ratings: DataFrame, ranks=(30, 40, 50, 60, 70), regs=(1.0, 0.1, 0.001),
-             max_iter: int = 5, seed: int = 42, validation: DataFrame | None = None):
+             max_iter: int = 5, seed: int = 42, validation: DataFrame | None = None,
+             parallelism: int = 3):
     """Fit one model per ``(rank, reg)`` and measure its error on the training
     rows (or on ``validation`` when given).  Returns a list of
     ``(rank, reg, rmse)`` tuples; the grid is small and fixed, so the list is
-    a handful of numbers."""
+    a handful of numbers.  ``parallelism`` fits run at once, each a normal
+    distributed job, as a cross-validator would run them."""
     train = ratings.select("uid", "mid", "score")
     test = (validation if validation is not None else ratings).select("uid", "mid", "score")
     checkpoint_root(ratings.sparkSession)
     als = ALS(maxIter=max_iter, seed=seed, userCol="uid", itemCol="mid", ratingCol="score",
               coldStartStrategy="drop", implicitPrefs=False)
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()
-    results = []
-    for index, model in als.fitMultiple(train, grid):
+
+    def fit_one(params):
+        model = als.copy(params).fit(train)
         err = (model.transform(test)
                .agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("prediction"), 2)))).first()[0])
-        params = grid[index]
-        results.append((int(params[als.rank]), float(params[als.regParam]), float(err)))
-    return results
+        return int(params[als.rank]), float(params[als.regParam]), float(err)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit_one, grid))
