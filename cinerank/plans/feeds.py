@@ -17,6 +17,7 @@ from cinerank.plans.catalogue import (FUZZY_GENRE_SEARCH_SQL, SEARCH_MOVIES_SQL,
                                       movie_postings)
 from cinerank.plans.statistics import (AVERAGE_SCORES_SQL, GENRE_TOP_MOVIES_SQL,
                                        MONTHLY_RATING_COUNTS_SQL, TRIM_CHARS, genre_top_lists)
+from cinerank.session import materialise
 from cinerank.sources import read_table
 
 DEFAULT_LIST = 10
@@ -89,30 +90,40 @@ def movie_info_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _global_list_feed(spark: SparkSession, data_dir: str, name: str, make_list) -> DataFrame:
     """Serve the first ``n`` rows of a global list to each request of a route,
-    hydrated to catalogue movies with their mean rating."""
+    hydrated to catalogue movies with their mean rating.
+
+    ``make_list(per_month, n)`` ranks from the per-(month, movie) counts and
+    score sums; the mean ratings are rolled up from the same aggregate, so the
+    ratings are scanned once."""
     reqs = _requests(spark, data_dir, name).select(
         "request_id", list_length(F.col("num"), DEFAULT_LIST).alias("n"))
-    ratings = read_table(spark, data_dir, "ratings")
-    longest = _longest(reqs)
-    ranked = make_list(ratings, max(longest, 1))
+    # Bounded by months times catalogue size, and read twice: written once.
+    per_month = materialise(
+        stats.rating_months(read_table(spark, data_dir, "ratings"))
+        .groupBy("yearmonth", "mid")
+        .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("total")), "per_month")
+    averages = (per_month.groupBy("mid").agg(F.sum("total").alias("total"),
+                                             F.sum("count").alias("count"))
+                .select("mid", (F.col("total") / F.col("count")).alias("avg")))
+    ranked = make_list(per_month, max(_longest(reqs), 1))
     served = lists.per_request(ranked, reqs)
     return lists.hydrate(served, "request_id", read_table(spark, data_dir, "movies"),
-                         stats.average_scores(ratings)).select(
-        "request_id", "rank", "mid", "r", "score")
+                         averages).select("request_id", "rank", "mid", "r", "score")
 
 
 def hot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 'hot' request, the most-rated movies of the latest months."""
-    def make(ratings, n):
-        return stats.hot_movies(stats.monthly_rating_counts(ratings), n).select(
+    def make(per_month, n):
+        return stats.hot_movies(per_month.select("yearmonth", "mid", "count"), n).select(
             "rank", "mid", F.col("count").cast("double").alias("r"))
     return _global_list_feed(spark, data_dir, "hot", make)
 
 
 def rate_more_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 'rate' request, the movies with the most ratings of all time."""
-    def make(ratings, n):
-        return stats.most_rated_movies(stats.rating_counts(ratings), n).select(
+    def make(per_month, n):
+        counts = per_month.groupBy("mid").agg(F.sum("count").alias("count"))
+        return stats.most_rated_movies(counts, n).select(
             "rank", "mid", F.col("count").cast("double").alias("r"))
     return _global_list_feed(spark, data_dir, "rate", make)
 
