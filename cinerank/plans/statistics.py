@@ -109,8 +109,9 @@ def statistics_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 # Reference SQL (DuckDB) for the statistics queries, over tables registered
 # under their own names.
-MONTH_OF_RATING = ("CAST(strftime(to_timestamp(CASE WHEN timestamp >= 100000000000 "
-                   "THEN timestamp // 1000 ELSE timestamp END), '%Y%m') AS INTEGER)")
+MONTH_OF_RATING = ("CAST(strftime(DATE '1970-01-01' + CAST(floor((CASE WHEN timestamp >= "
+                   "100000000000 THEN timestamp // 1000 ELSE timestamp END) / 86400) AS INTEGER), "
+                   "'%Y%m') AS INTEGER)")
 
 RATING_MONTHS_SQL = f"SELECT uid, mid, score, {MONTH_OF_RATING} AS yearmonth FROM ratings"
 
