@@ -43,3 +43,14 @@ def test_year_month_boundaries(spark):
     df = spark.createDataFrame([(1262303999,), (1262304000,), (1262304000000,)], "t bigint")
     got = [r[0] for r in df.select(year_month(epoch_seconds(F.col("t")))).collect()]
     assert got == [200912, 201001, 201001]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    from cinerank.plans import feeds
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_matches_sql(st.rating_months(spark, odd), st.RATING_MONTHS_SQL, odd)
+        assert_matches_sql(feeds.new_feed(spark, odd), feeds.NEW_FEED_SQL, odd)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
