@@ -57,3 +57,18 @@ def test_per_request_caps_fan_out(spark):
                                  "request_id bigint, n int")
     got = sorted((r.request_id, r.rank) for r in lists.per_request(ranked, reqs).collect())
     assert got == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_resolve_by_id_and_movies_with_average(spark):
+    from cinerank.operators import catalog
+    # Made-up profiles and keys, one unknown.
+    users = spark.createDataFrame([(1, "ann", True, 0, None), (2, "bo", False, 0, ["Drama"])],
+                                  "uid bigint, username string, first boolean, timestamp bigint, "
+                                  "pref_genres array<string>")
+    keys = spark.createDataFrame([(2,), (9,)], "uid bigint")
+    got = {r.uid: (r.found, r.username) for r in lookups.resolve_users_by_id(keys, users).collect()}
+    assert got == {2: (True, "bo"), 9: (False, None)}
+    movies = spark.createDataFrame([(10, "a"), (11, "b")], "mid bigint, name string")
+    averages = spark.createDataFrame([(10, 4.5), (12, 1.0)], "mid bigint, avg double")
+    rows = [(r.mid, r.avg) for r in catalog.movies_with_average(movies, averages).collect()]
+    assert rows == [(10, 4.5)]
