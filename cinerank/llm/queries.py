@@ -12,11 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import encoding, packing, rules, token_counts, token_files
+from cinerank.llm import (encoding, exact_copies, packing, quality, rules, surrogates,
+                          token_counts, token_files, toxicity)
 from cinerank.llm.bpe import ByteEncoder, WordEncoder
 from cinerank.llm.texts import read_documents
 from cinerank.session import new_run_dir
 
+#: Used when a caller has no secret of its own; set one for data that leaves the house.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+
+#: Labelled documents that the toxicity models are fitted on at most.
+LABELLED = 10_000
+
 
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -59,3 +66,26 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over 4096 tokens."""
     return token_counts.token_counts(read_documents(spark, folder),
                                      vocabulary("piece_bpe_32k.model"), 4096)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document and which one of it stays."""
+    return exact_copies.exact_copies(read_documents(spark, folder))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by keyed stand-ins."""
+    return surrogates.replace_personal_data(read_documents(spark, folder), SURROGATE_KEY)
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document and whether it is kept."""
+    return quality.quality_scores(read_documents(spark, folder))
+
+
+def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the ``labels`` table."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    chain = toxicity.fit_chain(toxicity.with_categories(docs, labels, LABELLED), docs)
+    return toxicity.toxicity(docs, chain)
