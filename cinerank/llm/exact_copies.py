@@ -100,3 +100,15 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     return named.join(groups, ["blocks", "name"]).select(
         "doc_id", F.col("_first.doc_id").alias("keep_id"), "group_size",
         (F.col("_doc") == F.col("_first._doc")).alias("kept"), "text_sha256")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one that
+    :func:`exact_copies` keeps, with all its columns."""
+    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"),
+                                                    F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(normalised(docs["text"]).cast("binary"), 256)
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    again = Window.partitionBy("_id", "_digest").orderBy("_id")  # rows that repeat id and text
+    return (docs.join(kept, same).withColumn("_again", F.row_number().over(again))
+            .filter("_again = 1").select(*docs.columns))

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (encoding, exact_copies, packing, quality, rules, surrogates,
-                          token_counts, token_files, toxicity)
+from cinerank.llm import (encoding, exact_copies, near_copies, packing, quality, rules,
+                          surrogates, token_counts, token_files, toxicity)
 from cinerank.llm.bpe import ByteEncoder, WordEncoder
 from cinerank.llm.texts import read_documents
 from cinerank.session import new_run_dir
@@ -38,14 +38,18 @@ def round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents, each closed by token 0, into sequences of at most
-    2048 tokens: one row per piece, with its place and a checksum of its ids."""
-    tokens = encoding.encode(read_documents(spark, folder),
-                             WordEncoder(vocabulary("word_bpe_49k.json")))
+def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Pack ``docs``, each closed by token 0, into sequences: one row per
+    piece, with its place and a checksum of its ids."""
+    tokens = encoding.encode(docs, WordEncoder(vocabulary("word_bpe_49k.json")))
     closed = tokens.withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
-    pieces = packing.cut_pieces(closed, 2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, 2048)
+    pieces = packing.cut_pieces(closed, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces.drop("ids"), capacity)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few sequences of at most 2048 tokens as possible."""
+    return pack_documents(read_documents(spark, folder))
 
 
 def compression_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +87,19 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scores(read_documents(spark, folder))
 
 
+def fitted_chain(docs: DataFrame, folder: str) -> toxicity.Chain:
+    """Toxicity models from the ``labels`` table for documents of ``docs``."""
+    labels = docs.sparkSession.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return toxicity.fit_chain(toxicity.with_categories(docs, labels, LABELLED), docs)
+
+
 def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the ``labels`` table."""
     docs = read_documents(spark, folder)
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    chain = toxicity.fit_chain(toxicity.with_categories(docs, labels, LABELLED), docs)
-    return toxicity.toxicity(docs, chain)
+    return toxicity.toxicity(docs, fitted_chain(docs, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's set of four-word shingles and the smallest id
+    that links of 85 % similarity lead to."""
+    return near_copies.near_copies(read_documents(spark, folder), n=4, percent=85)
