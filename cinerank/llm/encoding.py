@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from cinerank.llm.bpe import ByteEncoder, Encoder, gather
 from cinerank.llm.texts import binaries, id_and_text, map_columns
 
+#: Tokens that are spelt out at once.
+SLICE = 1_000_000
+
 
 def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``ids`` (little-endian unsigned
@@ -31,8 +34,14 @@ def decode_all(encoder: ByteEncoder, ids: np.ndarray, size: np.ndarray) -> pa.Ar
     """The texts of consecutive stretches of ids.  Bytes that are not UTF-8 are
     replaced, as when a token sequence was cut inside a character."""
     flat, start, length = encoder.table.spelling()
-    ends = np.concatenate([[0], np.cumsum(length[ids])])[np.cumsum(size)]
-    texts = binaries(gather(flat, start[ids], length[ids]), np.diff(ends, prepend=0))
+    ends, parts = np.cumsum(size), []
+    edges = np.flatnonzero(np.diff(ends // SLICE)) + 1  # so that index arrays stay small
+    for a, b in zip([0, *edges], [*edges, len(size)]):
+        part = ids[ends[a] - size[a]:ends[b - 1]]
+        spelt = np.concatenate([[0], np.cumsum(length[part])])
+        parts.append(binaries(gather(flat, start[part], length[part]),
+                              np.diff(spelt[ends[a:b] - ends[a] + size[a]], prepend=0)))
+    texts = pa.concat_arrays(parts)
     try:
         return texts.cast(pa.string())
     except pa.ArrowInvalid:
