@@ -88,11 +88,6 @@ def fixed6_text(x: Column) -> Column:
     return F.format_string("%.6f", F.round(x, 6))
 
 
-def tokens(text: Column) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), 1)
-
-
 def payload_after_marker(value: Column, marker: str = RATING_MARKER) -> Column:
     """Text after the first marker, up to the second marker or the line end."""
     return F.split_part(value, F.lit(marker), F.lit(2))

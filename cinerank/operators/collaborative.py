@@ -18,8 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -30,6 +28,7 @@ from cinerank.operators.lists import desc_score, top_n
 from cinerank.session import checkpoint_root
 
 DEFAULT_BLOCK = 2048
+ALS_BLOCKS = 10
 
 
 def dot(a, b):
@@ -40,16 +39,17 @@ def dot(a, b):
 
 def train_als(ratings: DataFrame, rank: int = 50, max_iter: int = 5, reg: float = 0.01,
               seed: int = 42, user_col: str = "uid", item_col: str = "mid",
-              rating_col: str = "score", checkpoint_every: int = 10) -> ALSModel:
+              rating_col: str = "score", checkpoint_every: int = 10,
+              blocks: int = ALS_BLOCKS) -> ALSModel:
     """Explicit-feedback alternating least squares on ``uid, mid, score``.
 
     Every row counts (repeats included); ids must fit in 32-bit integers.
     Factor lineage is checkpointed to the session's shared checkpoint folder
     every ``checkpoint_every`` iterations, so a lost executor never replays
-    the whole training."""
-    spark = ratings.sparkSession
-    checkpoint_root(spark)
-    blocks = max(10, spark.sparkContext.defaultParallelism)
+    the whole training.  ``blocks`` is the number of user and of item blocks.
+    The starting factors depend on it, so it is fixed rather than taken from
+    the cluster: raise it for large tables and keep it from run to run."""
+    checkpoint_root(ratings.sparkSession)
     als = ALS(checkpointInterval=checkpoint_every, numUserBlocks=blocks, numItemBlocks=blocks,
               rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col,
               itemCol=item_col, ratingCol=rating_col, coldStartStrategy="drop",
@@ -113,7 +113,7 @@ EDGE_SCHEMA = T.StructType([T.StructField("mid", T.LongType()), T.StructField("r
 
 
 def _similar_blocks(blocked: DataFrame, pairs: DataFrame, threshold: float,
-                    digits: int) -> DataFrame:
+                    digits: int | None) -> DataFrame:
     """Multiply the unit vectors of each listed block pair ``(b, p)``, ``b <= p``,
     in one task and keep the pairs above the threshold, in both directions."""
     left = blocked.join(pairs, blocked["blk"] == pairs["b"]).select(
@@ -129,7 +129,8 @@ def _similar_blocks(blocked: DataFrame, pairs: DataFrame, threshold: float,
         if len(a) == 0 or len(b) == 0:
             return pd.DataFrame({"mid": [], "rid": [], "r": []})
         sims = _as_matrix(a["v"]) @ _as_matrix(b["v"]).T
-        ia, ib = np.nonzero(np.round(sims, digits) > threshold)
+        ia, ib = np.nonzero(
+            (sims if digits is None else np.round(sims, digits)) > threshold)
         mids, rids, rs = a["id"].to_numpy()[ia], b["id"].to_numpy()[ib], sims[ia, ib]
         if same:
             off = mids != rids
@@ -143,10 +144,10 @@ def _similar_blocks(blocked: DataFrame, pairs: DataFrame, threshold: float,
             .groupBy("b", "p").applyInPandas(multiply, EDGE_SCHEMA))
 
 
-def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
-                    block: int = DEFAULT_BLOCK) -> DataFrame:
+def item_similarity(item_factors: DataFrame, threshold: float = 0.6,
+                    digits: int | None = None, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Cosine similarity of every ordered pair of different items, kept when
-    ``round(r, digits) > threshold``; both directions appear, with no cap per
+    above ``threshold`` (after rounding to ``digits``, if given); both directions appear, with no cap per
     item.  Returns ``mid, rid, r``.
 
     Items are hashed into blocks of about ``block`` rows.  Block ``b`` is
@@ -161,48 +162,6 @@ def item_similarity(item_factors: DataFrame, threshold: float = 0.6, digits: int
     return _similar_blocks(_with_block(unit, nblocks), pairs, threshold, digits)
 
 
-def item_similarity_pruned(item_factors: DataFrame, threshold: float = 0.6, digits: int = 9,
-                           block: int = DEFAULT_BLOCK, seed: int = 42) -> DataFrame:
-    """Similarity edges as ``item_similarity``, for catalogues too large to
-    multiply every block pair.
-
-    Unit vectors are clustered by direction (k-means with cosine distance,
-    about ``block`` items per cluster).  Each cluster has a centroid and an
-    angular radius; two clusters can only hold a pair above the threshold
-    when the angle between their centroids, less both radii, is below the
-    threshold angle.  Only those cluster pairs are multiplied, so every
-    returned edge carries its exact cosine and no qualifying pair is missed."""
-    unit = _unit(item_factors)
-    k = _blocks(unit.count(), block)
-    spark = item_factors.sparkSession
-    if k == 1:
-        return item_similarity(item_factors, threshold, digits, block)
-    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="vec",
-                   predictionCol="blk", maxIter=10).fit(unit.withColumn("vec", array_to_vector("v")))
-    blocked = model.transform(unit.withColumn("vec", array_to_vector("v"))).select(
-        "id", "v", F.col("blk").cast("int").alias("blk"))
-    centre = (blocked.select("blk", F.posexplode("v").alias("i", "x"))
-              .groupBy("blk", "i").agg(F.sum("x").alias("x"))
-              .groupBy("blk").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("c"))
-              .select("blk", F.transform("c", lambda e: e["x"]).alias("c")))
-    norm = F.sqrt(F.aggregate(F.transform("c", lambda x: x * x), F.lit(0.0), lambda a, v: a + v))
-    centre = centre.select("blk", F.transform("c", lambda x: x / norm).alias("c"))
-    cos_to_centre = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot(F.col("v"), F.col("c"))))
-    radius = (blocked.join(centre, "blk").groupBy("blk")
-              .agg(F.max(F.acos(cos_to_centre)).alias("rad")))
-    clusters = centre.join(radius, "blk")
-    limit = math.acos(threshold) + 1e-6
-    left = clusters.select(F.col("blk").alias("b"), F.col("c").alias("cb"),
-                           F.col("rad").alias("rb"),
-                           F.explode(F.sequence(F.col("blk"), F.lit(k - 1))).alias("p"))
-    right = clusters.select(F.col("blk").alias("p"), F.col("c").alias("cp"),
-                            F.col("rad").alias("rp"))
-    gap = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot(F.col("cb"), F.col("cp")))))
-    pairs = (left.join(right, "p").filter(gap - F.col("rb") - F.col("rp") < limit)
-             .select(F.col("b").cast("int"), F.col("p").cast("int")))
-    return _similar_blocks(blocked, pairs, threshold, digits)
-
-
 RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
                             T.StructField("r", T.DoubleType())])
 
@@ -297,7 +256,7 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
 
 def tune_als(ratings: DataFrame, ranks=(30, 40, 50, 60, 70), regs=(1.0, 0.1, 0.001),
              max_iter: int = 5, seed: int = 42, validation: DataFrame | None = None,
-             parallelism: int = 3):
+             parallelism: int = 3, blocks: int = ALS_BLOCKS):
     """Fit one model per ``(rank, reg)`` and measure its error on the training
     rows (or on ``validation`` when given).  Returns a list of
     ``(rank, reg, rmse)`` tuples; the grid is small and fixed, so the list is
@@ -306,7 +265,7 @@ def tune_als(ratings: DataFrame, ranks=(30, 40, 50, 60, 70), regs=(1.0, 0.1, 0.0
     train = ratings.select("uid", "mid", "score")
     test = (validation if validation is not None else ratings).select("uid", "mid", "score")
     checkpoint_root(ratings.sparkSession)
-    als = ALS(maxIter=max_iter, seed=seed, userCol="uid", itemCol="mid", ratingCol="score",
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, maxIter=max_iter, seed=seed, userCol="uid", itemCol="mid", ratingCol="score",
               coldStartStrategy="drop", implicitPrefs=False)
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()
 

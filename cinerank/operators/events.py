@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import RATING_MARKER, payload_after_marker, shortest_double_text
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def filter_rating_log(lines: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
@@ -29,7 +29,7 @@ def split_events(lines: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
 
     An event is accepted when its payload has exactly four '|'-separated
     fields, untrimmed: uid, mid and timestamp decimal integers that fit in 64
-    bits and score a decimal number."""
+    bits and score a finite decimal number."""
     fields = F.split(F.col("payload"), r"\|", -1)
     parsed = (filter_rating_log(lines, marker).select("seq", F.col("value").alias("payload"))
               .withColumn("_f", fields))
@@ -41,8 +41,8 @@ def split_events(lines: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
     typed = parsed.select("seq", "payload", F.size("_f").alias("_n"), uid.alias("uid"),
                           mid.alias("mid"), score.alias("score"), ts.alias("timestamp"))
     ok = ((F.col("_n") == 4) & F.col("uid").isNotNull() & F.col("mid").isNotNull()
-          & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
-    return typed.withColumn("ok", ok).drop("_n")
+          & (F.abs("score") < float("inf")) & F.col("timestamp").isNotNull())
+    return typed.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_n")
 
 
 def parse_rating_events(lines: DataFrame, marker: str = RATING_MARKER

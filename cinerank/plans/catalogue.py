@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, lookups, search, stats
-from cinerank.plans.statistics import AVERAGE_SCORES_SQL, TRIM_CHARS
+from cinerank.plans.statistics import TRIM_CHARS
 from cinerank.schemas import MOVIE_TEXT_FIELDS
 from cinerank.session import materialise, new_run_dir
 from cinerank.sources import read_table, write_table
@@ -216,8 +216,6 @@ MORE_LIKE_THIS_SQL = more_like_this_sql(
     "SELECT DISTINCT a.mid AS seed FROM api_requests a JOIN movies m USING (mid) "
     "WHERE a.route = 'same'")
 
-AVERAGES_SQL = AVERAGE_SCORES_SQL
-
 
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that fail validation, each with its ``reason``

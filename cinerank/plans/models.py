@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.columns import list_length
 from cinerank.operators import blend, collaborative, lists, lookups, stats
 from cinerank.plans.statistics import genre_top_lists
-from cinerank.session import new_run_dir
+from cinerank.session import materialise, new_run_dir
 from cinerank.sources import read_table, write_table
 
 ALS_RANK = 50
@@ -105,8 +105,9 @@ def run_offline(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
     users = factors.filter(F.col("side") == "user").select("id", "features")
     recs = collaborative.user_recs(users, items, LIST_LENGTH)
     write_table(lists.nest_recs(recs, "uid"), paths["user_recs"], cluster_by=["uid"])
-    write_table(collaborative.item_similarity(items, SIMILARITY_CUT), paths["movie_sims"],
-                cluster_by=["mid", "rid"])
+    # Clustering samples its input first, so the block product is written once before.
+    edges = materialise(collaborative.item_similarity(items, SIMILARITY_CUT), "edges")
+    write_table(edges, paths["movie_sims"], cluster_by=["mid", "rid"])
     return paths
 
 
@@ -187,19 +188,18 @@ def feed_requests(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     return reqs.select("request_id", "uid", list_length(F.col("num"), LIST_LENGTH).alias("n"))
 
 
-def wish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal 'wish' feed from the trained collaborative-filtering lists,
-    with the preferred-genre fallback, hydrated to movies."""
+def wish_feed(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Personal 'wish' feed from stored collaborative-filtering lists, with the
+    preferred-genre fallback, hydrated to movies.
+
+    ``stored`` holds the lists that :func:`offline_recs_job` returned (``uid,
+    rank, mid, r``); without it that job runs first."""
     ratings = read_table(spark, data_dir, "ratings")
     movies = read_table(spark, data_dir, "movies")
     reqs = feed_requests(spark, data_dir, "wish")
-    model = fit_all(spark, data_dir)
-    items = (model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
-             .join(movies.select(F.col("mid").alias("id")), "id", "left_semi"))
-    users = (model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
-             .join(reqs.select(F.col("uid").alias("id")), "id", "left_semi"))
-    recs = collaborative.user_recs(users, items, LIST_LENGTH)
-    listed = (reqs.join(recs, "uid").filter(F.col("rank") <= F.col("n"))
+    if stored is None:
+        stored = offline_recs_job(spark, data_dir)
+    listed = (reqs.join(stored, "uid").filter(F.col("rank") <= F.col("n"))
               .select("request_id", "rank", "mid", "r"))
     top = genre_top_lists(movies, ratings, LIST_LENGTH)
     return personal_feed(reqs, listed, read_table(spark, data_dir, "users"), top, movies,

@@ -14,11 +14,15 @@ from cinerank.session import new_checkpoint_dir, new_run_dir
 from cinerank.sources import read_table
 from cinerank.streaming import jobs
 
-LOG_FILE = "rating_log.parquet"
+FORWARDED = "seq BIGINT, key STRING, value STRING"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.log_stream(spark, data_dir, file_glob=LOG_FILE)
+    """The stored log as a stream.  A file stream takes a folder or a pattern;
+    this pattern names the table alone, be it one file or a folder of files.
+    A pattern may match nothing, so a missing table is looked for first."""
+    read_table(spark, data_dir, "rating_log")
+    return jobs.log_stream(spark, f"{data_dir.rstrip('/')}/rating_log.parque[t]")
 
 
 def _finish(queries) -> None:
@@ -31,7 +35,7 @@ def log_filter_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "log_filter")
     _finish(jobs.start_log_filter(_lines(spark, data_dir), f"{out_dir}/forwarded",
                                   new_checkpoint_dir(spark, "log_filter"), available_now=True))
-    return spark.read.parquet(f"{out_dir}/forwarded")
+    return spark.read.schema(FORWARDED).parquet(f"{out_dir}/forwarded")
 
 
 def parse_rating_events(spark: SparkSession, data_dir: str,

@@ -3,7 +3,7 @@
 Jobs that write tables or keep streaming state need a shared folder that every
 executor can reach.  On a cluster that is the folder named by
 ``spark.checkpoint.dir``; it is always read from the session.  Only when it is
-unset (a laptop or a test) is a folder under the SQL warehouse used instead.
+unset on a ``local`` master is a folder under the SQL warehouse used instead.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     ``spark.checkpoint.dir`` wins; then a directory already set on the context;
-    then, only when neither exists, a folder under the SQL warehouse, which is
+    then, only for a ``local`` master, a folder under the SQL warehouse, which is
     also registered so that ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
@@ -71,6 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = _join(spark.conf.get("spark.sql.warehouse.dir"), "_cinerank_checkpoints")
     sc.setCheckpointDir(fallback)
     return fallback

@@ -1,7 +1,7 @@
 """Typed readers and writers of the stored tables and of the raw text files."""
 
 from cinerank.sources.tables import (load_movies_text, load_ratings_text, load_tags_text,
-                                     read_table, read_tables, write_table)
+                                     read_table, write_table)
 
-__all__ = ["read_table", "read_tables", "write_table", "load_movies_text",
+__all__ = ["read_table", "write_table", "load_movies_text",
            "load_ratings_text", "load_tags_text"]

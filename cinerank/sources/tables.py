@@ -28,10 +28,6 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return reader.load(table_path(location, name, fmt))
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, location, n) for n in names]
-
-
 def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
                 fmt: str = "parquet", mode: str = "errorifexists",
                 partitions: int | None = None) -> None:
@@ -53,12 +49,14 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
     df.write.mode(mode).format(fmt).save(path)
 
 
-def load_movies_text(spark: SparkSession, path: str) -> DataFrame:
+def load_movies_text(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Read the ``^``-delimited catalogue file (ten fields, no header, no
-    quoting) and trim its nine text fields."""
-    raw = (spark.read.schema(schemas.MOVIES).option("sep", "^").option("quote", "")
+    quoting) and trim its nine text fields; an empty field is an empty text.
+
+    A malformed line fails the load by default, as for the other files."""
+    raw = (spark.read.schema(schemas.MOVIES).option("mode", mode).option("sep", "^").option("quote", "")
            .option("header", "false").csv(path))
-    return raw.select("mid", *[trim_ascii(F.col(c)).alias(c)
+    return raw.select("mid", *[F.coalesce(trim_ascii(F.col(c)), F.lit("")).alias(c)
                                for c in schemas.MOVIE_TEXT_FIELDS])
 
 
@@ -73,7 +71,7 @@ def load_ratings_text(spark: SparkSession, path: str, mode: str = "FAILFAST") ->
 
 def load_tags_text(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Read the comma-delimited tags file ``uid,mid,tag,timestamp`` and trim
-    the tag text."""
+    the tag text; an empty tag is an empty text."""
     raw = (spark.read.schema(schemas.TAGS).option("mode", mode).option("quote", "")
            .option("header", "false").csv(path))
-    return raw.select("uid", "mid", trim_ascii(F.col("tag")).alias("tag"), "timestamp")
+    return raw.select("uid", "mid", F.coalesce(trim_ascii(F.col("tag")), F.lit("")).alias("tag"), "timestamp")

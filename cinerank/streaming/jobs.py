@@ -25,8 +25,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def log_stream(spark: SparkSession, location: str, file_glob: str | None = None,
                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """The rating log as a stream of ``seq, arrived, value`` rows, read from
-    files landing in ``location`` (optionally only names matching
-    ``file_glob``).  Any other streaming source with the same columns, such as
+    files landing in ``location``, a folder or a path
+    pattern (optionally only names matching ``file_glob``).  Any other streaming source with the same columns, such as
     a message queue, can be passed to the jobs instead."""
     reader = spark.readStream.format(fmt).schema(schemas.RATING_LOG)
     if file_glob:

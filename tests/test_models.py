@@ -121,10 +121,9 @@ def test_wish_feed_invariants(spark, tiny):
     assert set(r.source for r in feed.select("source").distinct().collect()) <= {"als", "fallback"}
 
 
-def test_pruned_similarity_matches_brute_force(spark):
+def test_similarity_in_blocks_matches_brute_force(spark):
     rng = np.random.default_rng(11)
-    # Made-up vectors in two tight groups pointing in opposite directions, so
-    # whole cluster pairs can be skipped.
+    # Made-up vectors in two tight groups pointing in opposite directions.
     base = rng.normal(size=6)
     rows = []
     for i in range(160):
@@ -132,12 +131,12 @@ def test_pruned_similarity_matches_brute_force(spark):
         rows.append((i, (sign * base + 0.4 * rng.normal(size=6)).tolist()))
     items = spark.createDataFrame(rows, "id bigint, features array<double>")
     got = {(r.mid, r.rid): r.r for r in
-           collaborative.item_similarity_pruned(items, 0.6, block=20).collect()}
+           collaborative.item_similarity(items, 0.6, block=20).collect()}
     expect = {}
     for a, va in rows:
         for b, vb in rows:
             c = np.dot(va, vb) / (np.linalg.norm(va) * np.linalg.norm(vb))
-            if a != b and round(c, 9) > 0.6:
+            if a != b and c > 0.6:
                 expect[(a, b)] = c
     assert set(got) == set(expect)
     assert all(abs(got[k] - expect[k]) < 1e-9 for k in got)

@@ -43,3 +43,13 @@ def test_write_and_read_table_round_trip(spark, tiny, scratch):
     write_table(ratings, os.path.join(scratch, "ratings.parquet"), cluster_by=["mid", "uid"])
     back = read_table(spark, scratch, "ratings")
     assert back.exceptAll(ratings).count() == 0 and ratings.exceptAll(back).count() == 0
+
+
+def test_short_movie_lines_fail_and_empty_tags_stay(spark, scratch):
+    with open(os.path.join(scratch, "movies.csv"), "w") as f:
+        f.write("1^Only a name\n")
+    with pytest.raises(Exception):
+        load_movies_text(spark, os.path.join(scratch, "movies.csv")).collect()
+    with open(os.path.join(scratch, "tags.csv"), "w") as f:
+        f.write("1,2,,100\n")
+    assert load_tags_text(spark, os.path.join(scratch, "tags.csv")).first().tag == ""

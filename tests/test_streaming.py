@@ -179,3 +179,37 @@ def test_compaction_keeps_results(spark, tiny, scratch, staged):
     accepted, _ = events.parse_rating_events(log)
     _same(jobs.stored_lists(spark, out), realtime.stream_lists(accepted, ratings, sims))
     _same(jobs.stream_ratings(spark, ratings, out), maintenance.upsert_ratings(ratings, accepted))
+
+
+def test_streams_read_a_table_in_any_layout(spark, tiny, scratch):
+    """A folder of files gives the same events as a single file, and a missing
+    table is an error."""
+    from cinerank.plans import streams
+    log = spark.read.parquet(f"{tiny}/rating_log.parquet")
+    log.repartition(4).write.parquet(f"{scratch}/rating_log.parquet")
+    for job in (streams.log_filter_job, streams.parse_rating_events):
+        one, many = job(spark, tiny), job(spark, scratch)
+        assert one.count() > 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    with pytest.raises(Exception):
+        streams.log_filter_job(spark, f"{scratch}/nothing")
+
+
+def test_events_with_line_breaks_or_infinite_scores_are_malformed(spark):
+    from cinerank.operators import events
+    rows = [(1, "abc:1|2|3.5|100"), (2, "abc:1|2|3.5|100\n"), (3, "abc:1|2|" + "9" * 400 + "|100")]
+    good, bad = events.parse_rating_events(spark.createDataFrame(rows, "seq long, value string"))
+    assert [r.seq for r in good.collect()] == [1]
+    assert sorted(r.seq for r in bad.collect()) == [2, 3]
+
+
+def test_neighbours_reach_past_rated_movies(spark):
+    """A user who has rated the nearest neighbours still gets the next ones."""
+    from cinerank.operators.realtime import unseen_neighbours
+    sims = spark.createDataFrame([(0, i, 1 - i / 100) for i in range(1, 60)],
+                                 "mid long, rid long, r double")
+    rated = spark.createDataFrame([(7, i) for i in range(31)] + [(8, 0)], "uid long, mid long")
+    triggers = spark.createDataFrame([(7, 0), (8, 0)], "uid long, mid long")
+    got = unseen_neighbours(triggers, sims, rated).orderBy("uid", "rank").collect()
+    assert [r.mid for r in got if r.uid == 7] == list(range(31, 51))
+    assert [r.mid for r in got if r.uid == 8] == list(range(1, 21))
