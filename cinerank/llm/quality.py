@@ -90,7 +90,7 @@ def quality_scores(docs: DataFrame, sample: int = 10_000, most: int = 400,
                         "quality_votes")
     patterns = voted.groupBy("votes").count().collect()  # at most three votes per labeller
     good = estimate_accuracies(
-        np.array([list(map(int, p.votes.split())) for p in patterns]).reshape(len(patterns), -1),
+        np.array([p.votes.split() for p in patterns], int).reshape(-1, len(votes(""))),
         np.array([p["count"] for p in patterns], float))
     posterior = dict(zip((p.votes for p in patterns), good.tolist()))
     targets = spark.createDataFrame(
