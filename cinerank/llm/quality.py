@@ -65,7 +65,7 @@ def estimate_accuracies(votes: np.ndarray, times: np.ndarray, rounds: int = 100)
             told = np.einsum("rlv,lv->r", cast, np.log(rates))
             logs.append(np.log(prior) + np.where(silent, 0, told))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -30, 30)))
-        if np.abs(new - good).max() < 1e-6:
+        if np.abs(new - good).max(initial=0) < 1e-6:
             return new
         good = new
     return good
