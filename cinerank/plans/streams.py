@@ -82,3 +82,14 @@ def streaming_recs_job(spark: SparkSession, data_dir: str, sims: DataFrame,
                                    sims, out_dir, new_checkpoint_dir(spark, "stream_recs"),
                                    available_now=True))
     return jobs.stored_lists(spark, out_dir)
+
+
+def queue_events_job(records: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Rating events of a stream of queue records: ``partition, offset, arrived,
+    uid, mid, score, timestamp``.  Malformed events are written to a quarantine
+    table with their place and payload."""
+    spark = records.sparkSession
+    out_dir = out_dir or new_run_dir(spark, "queue_events")
+    _finish(jobs.start_queue_events(records, out_dir, new_checkpoint_dir(spark, "queue_events"),
+                                    available_now=True))
+    return jobs.read_batches(spark, f"{out_dir}/events", jobs.QUEUE_EVENT_SCHEMA).drop(jobs.BATCH_COL)

@@ -60,11 +60,30 @@ RECS = T.ArrayType(T.StructType([
     T.StructField("r", T.DoubleType(), True),
 ]))
 
+RATINGS_CHANGE = T.StructType([
+    T.StructField("mid", T.LongType(), True),
+    T.StructField("score", T.DoubleType(), True),
+    T.StructField("timestamp", T.LongType(), True),
+])
+
 RECENT = T.ArrayType(T.StructType([
     T.StructField("mid", T.LongType(), True),
     T.StructField("score", T.DoubleType(), True),
 ]))
 
+STORE_BATCHES = T.StructType([
+    T.StructField("batch", T.LongType(), False),
+    T.StructField("committed", T.TimestampType(), True),
+])
+
+STORE_WRITES = T.StructType([
+    T.StructField("write_id", T.LongType(), False),
+    T.StructField("batch", T.LongType(), False),
+    T.StructField("uid", T.LongType(), False),
+    T.StructField("recs", RECS, False),
+    T.StructField("rated", T.ArrayType(RATINGS_CHANGE), False),
+])
+
 TABLES = {
     "movies": MOVIES,
     "users": USERS,
@@ -73,4 +92,6 @@ TABLES = {
     "rating_log": RATING_LOG,
     "api_requests": API_REQUESTS,
     "recent_dump": RECENT_DUMP,
+    "store_batches": STORE_BATCHES,
+    "store_writes": STORE_WRITES,
 }

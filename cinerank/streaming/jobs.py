@@ -59,12 +59,13 @@ def start_log_filter(lines: DataFrame, out_dir: str, checkpoint: str,
 
 # ---- event parser -----------------------------------------------------------------
 
-def _write_events(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def _write_events(batch: DataFrame, batch_id: int, out_dir: str,
+                  place: tuple[str, ...] = ("seq",)) -> None:
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch.filter("ok").select("seq", "uid", "mid", "score", "timestamp").write.mode(
+        batch.filter("ok").select(*place, "uid", "mid", "score", "timestamp").write.mode(
             "overwrite").parquet(_batch_path(f"{out_dir}/events", batch_id))
-        batch.filter(~F.col("ok")).select("seq", "payload").write.mode("overwrite").parquet(
+        batch.filter(~F.col("ok")).select(*place, "payload").write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/quarantine", batch_id))
     finally:
         batch.unpersist()
@@ -80,6 +81,38 @@ def start_event_parser(lines: DataFrame, out_dir: str, checkpoint: str,
             .foreachBatch(lambda df, bid: _write_events(df, bid, out_dir)).start())
 
 
+QUEUE_PLACE = ("partition", "offset", "arrived")
+QUEUE_EVENT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("arrived", T.TimestampType()), T.StructField("uid", T.LongType()),
+    T.StructField("mid", T.LongType()), T.StructField("score", T.DoubleType()),
+    T.StructField("timestamp", T.LongType())])
+
+
+def queue_events(records: DataFrame) -> DataFrame:
+    """Parse the records of a message queue, in the columns that Spark's queue
+    sources give (``value`` as bytes, ``partition``, ``offset``, ``timestamp``).
+
+    Returns ``partition, offset, arrived`` and the columns of
+    :func:`~cinerank.operators.events.split_events`.  Row-wise, so it serves
+    batch and streaming reads."""
+    place = F.struct("partition", "offset", F.col("timestamp").alias("arrived"))
+    lines = records.select(place.alias("seq"), F.col("value").cast("string").alias("value"))
+    return events.split_events(lines).select("seq.*", "payload", "uid", "mid", "score",
+                                             "timestamp", "ok")
+
+
+def start_queue_events(records: DataFrame, out_dir: str, checkpoint: str,
+                       available_now: bool = False,
+                       interval: str = "2 seconds") -> StreamingQuery:
+    """Like :func:`start_event_parser` for queue records: events and malformed
+    ones keep their partition and offset.  The checkpoint holds the offsets, and
+    a repeated micro-batch overwrites its own folder, so a restart neither loses
+    nor repeats records."""
+    return (_writer(queue_events(records), checkpoint, available_now, interval)
+            .foreachBatch(lambda df, bid: _write_events(df, bid, out_dir, QUEUE_PLACE)).start())
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written under ``root`` by per-batch writes, with ``batch_id``.
     An empty or missing folder reads as an empty table."""
@@ -422,7 +455,9 @@ COMPACTED = "_compacted"
 
 
 def _list_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``N`` of the sub-folders ``<prefix>N`` directly under ``root``."""
+    """Numbers ``N`` of the finished sub-folders ``<prefix>N`` directly under
+    ``root``.  A folder is finished once Spark has put ``_SUCCESS`` there, so a
+    batch or snapshot still being written is left for the next time."""
     if not _exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
@@ -431,7 +466,8 @@ def _list_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
     ids = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+        if (status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             ids.append(int(name[len(prefix):]))
     return sorted(ids)
 
