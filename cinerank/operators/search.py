@@ -17,6 +17,8 @@ from cinerank.operators.lists import desc_score, top_n
 SEARCH_FIELDS = ["name", "descri", "genres", "actors", "directors", "tags"]
 K1 = 1.2
 B = 0.75
+#: Parts into which the postings of every term are split by movie.
+TERM_PARTS = 16
 
 
 def text_tokens(text):
@@ -92,8 +94,13 @@ def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
     q_terms = (texts.select("bag").distinct()
                .select("bag", F.explode("bag").alias("term"))
                .groupBy("bag", "term").agg(F.count(F.lit(1)).alias("qtf")))
-    weighted = scored_postings(postings, list(fields)).select("field", "term", "mid", "bm25")
-    per_field = (q_terms.join(weighted, "term")
+    # A common word meets every query that has it, so its postings are split by
+    # movie and its queries repeated per part; sums are per movie and stay whole.
+    weighted = scored_postings(postings, list(fields)).select(
+        "field", "term", "mid", "bm25",
+        F.pmod(F.xxhash64("mid"), F.lit(TERM_PARTS)).cast("int").alias("part"))
+    q_terms = q_terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
+    per_field = (q_terms.join(weighted, ["term", "part"])
                  .groupBy("bag", "field", "mid")
                  .agg(F.sum(F.col("bm25") * F.col("qtf")).alias("s")))
     best = per_field.groupBy("bag", "mid").agg(F.max("s").alias("r"))

@@ -341,6 +341,8 @@ def compact_rated(spark: SparkSession, out_dir: str, rated_base: str) -> int:
     upto = ids[-1]
     snapshots = _list_ids(spark, f"{out_dir}/rated/{COMPACTED}", "upto=")
     prev = snapshots[-1] if snapshots else -1
+    if prev >= upto:  # nothing new; a snapshot never replaces the one it is read from
+        return prev
     base_path = f"{out_dir}/rated/{COMPACTED}/upto={prev}" if snapshots else rated_base
     stored = spark.read.schema(RATED_SCHEMA).parquet(base_path)
     logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
@@ -499,6 +501,9 @@ def compact_versions(spark: SparkSession, root: str, schema: T.StructType, reduc
     if not ids:
         return -1
     upto = ids[-1]
+    snapshots = _list_ids(spark, f"{root}/{COMPACTED}", "upto=")
+    if snapshots and snapshots[-1] >= upto:  # nothing new to fold in
+        return snapshots[-1]
     rows = reduce(read_versions(spark, root, schema).filter(F.col(BATCH_COL) <= upto))
     rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/upto={upto}")
     return upto

@@ -172,6 +172,11 @@ def test_compaction_keeps_results(spark, tiny, scratch, staged):
     assert done["recs"] >= 0 and done["rated"] >= 0
     after = _rounded(jobs.stored_lists(spark, out)).collect()
     assert sorted(before_lists) == sorted(after)
+    # Made up: a snapshot and a batch whose writing was cut off; both are left alone.
+    for unfinished in ("_compacted/upto=999999", "batch_id=999999"):
+        os.makedirs(f"{out}/recs/{unfinished}")
+    assert sorted(_rounded(jobs.stored_lists(spark, out)).collect()) == sorted(after)
+    assert jobs.compact_stream_recs(spark, out) == done
     for p in paths[2:]:
         _land(p)
     _run(spark, start, src, out, ckpt)
