@@ -241,10 +241,9 @@ def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         F.col("key").alias("a"), "b").distinct())
     members = families.union(families.select("label", "label").distinct())
     count = members.groupBy("label").agg(F.count("*").alias("_members"))
-    placed = (members.withColumnRenamed("node", "key").join(able.select("key", "size"), "key")
-              .withColumn("part", F.expr(f"(row_number() over (partition by label order by size, key)"
-                                         f" - 1) div {ROWS}"))
-              .join(count, "label").withColumn("parts", F.expr(f"(_members - 1) div {ROWS} + 1")))
+    placed = (members.withColumnRenamed("node", "key").join(count, "label")
+              .withColumn("parts", F.expr(f"(_members - 1) div {ROWS} + 1"))
+              .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))))
     units = 1 + able.count() // ROWS
     # Small families share a block of rows; a large one gets a task for each pair of its parts.
     other = F.explode(F.expr("sequence(0L, parts - 1)"))
