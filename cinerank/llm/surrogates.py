@@ -74,6 +74,11 @@ def number(code: Column, i: Column) -> Column:
     return F.conv(F.substr(code, (i * 2) % 64 + 1, F.lit(2)), 16, 10).cast("int")
 
 
+def redraws(code: Column) -> Column:
+    """How often a stand-in was drawn again: the number after the digest."""
+    return F.substr(code, F.lit(65)).cast("int")
+
+
 def reshaped(value: Column, code: Column, letters: str) -> Column:
     """``value`` with every digit and letter replaced by another of its class.
 
@@ -87,11 +92,12 @@ def reshaped(value: Column, code: Column, letters: str) -> Column:
 
 
 def invented_name(kind: Column, value: Column, code: Column) -> Column:
-    """Four syllables in the script of ``value``, with an ending for the gender
-    of given names, capitalised or in capitals as ``value`` is."""
+    """Four syllables and one more for each redraw, so that names never run out,
+    in the script of ``value``, with an ending for the gender of given names,
+    capitalised or in capitals as ``value`` is."""
     russian = value.rlike(r"\p{IsCyrillic}")
     pick = lambda syllables: F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(3)),
+        F.sequence(F.lit(0), redraws(code) + 3),
         lambda i: F.element_at(F.array(*map(F.lit, syllables)), number(code, i) % 16 + 1)), "")
     ending = F.when(kind == "female", F.when(russian, "на").otherwise("na")).when(
         kind == "male", F.when(russian, "н").otherwise("n")).otherwise("")
@@ -101,7 +107,8 @@ def invented_name(kind: Column, value: Column, code: Column) -> Column:
 
 def stand_in(kind: Column, value: Column, code: Column) -> Column:
     """The replacement of ``value``: phones keep their country code, cards
-    their first digit and a valid check digit, addresses their last domain label."""
+    their first digit and a valid check digit, addresses their last domain label.
+    Mail addresses and secrets grow by a letter with each redraw."""
     abc = "abcdefghijklmnopqrstuvwxyz"
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         number(code, i * 2) * 256 + number(code, i * 2 + 1)) % 254 + 1), ".")
@@ -117,8 +124,10 @@ def stand_in(kind: Column, value: Column, code: Column) -> Column:
     card = F.concat(card, F.when(valid(F.regexp_replace(value, "[^0-9]", "")), checked)
                     .otherwise(F.substr(shaped, F.length(value))))
     top = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    email = F.concat(F.substr(shaped, F.lit(1), F.length(value) - F.length(top)), top)
-    secret = F.when(value.rlike("^[0-9a-f]+$"), reshaped(value, code, "abcdef")).otherwise(shaped)
+    more = F.translate(F.substr(code, F.lit(1), redraws(code)), "0123456789", "abcdefabcd")
+    email = F.concat(more, F.substr(shaped, F.lit(1), F.length(value) - F.length(top)), top)
+    secret = F.concat(more, F.when(value.rlike("^[0-9a-f]+$"), reshaped(value, code, "abcdef"))
+                      .otherwise(shaped))
     return (F.when(kind == "address", octets).when(kind == "phone", phone)
             .when(kind == "card", card).when(kind == "email", email).when(kind == "secret", secret)
             .when(kind.isin("female", "male", "surname"), invented_name(kind, value, code))
@@ -126,15 +135,19 @@ def stand_in(kind: Column, value: Column, code: Column) -> Column:
 
 
 def choose_codes(values: DataFrame, key: str, attempts: int = 50) -> DataFrame:
-    """A digest for each distinct ``kind``, ``form`` (with a sample ``value``).
+    """A digest and the number of redraws, as one ``code``, for each distinct
+    ``kind``, ``form`` (with a sample ``value``).
 
     Stand-ins that coincide with each other or with a real value are drawn
-    again, all but the first of each group, until none is left.
+    again, all but the first of each group, until none is left.  Names, mail
+    addresses and secrets get longer each time; only numbers, whose format is
+    fixed, can fail to come apart within ``attempts``.
     """
     kind, form, value = F.col("kind"), F.col("form"), F.col("value")
     drawn = values.withColumn("attempt", F.lit(0))
     for _ in range(attempts):
-        code = F.sha2(F.concat_ws("\x00", F.lit(key), kind, form, F.col("attempt")), 256)
+        code = F.concat(F.sha2(F.concat_ws("\x00", F.lit(key), kind, form, F.col("attempt")), 256),
+                        F.col("attempt"))
         drawn = materialise(drawn.withColumn("code", code).withColumn(
             "made", canonical(kind, stand_in(kind, value, F.col("code")))), "surrogates")
         first = drawn.groupBy("kind", "made").agg(F.min("form").alias("_first"))

@@ -203,6 +203,17 @@ def test_colliding_stand_ins_are_drawn_again(spark):
     assert codes.select("code").distinct().count() == 300
 
 
+def test_names_never_run_out(spark):
+    # Made-up surnames, more than four syllables can tell apart, and a blank to fill in.
+    values = spark.range(70_000).selectExpr(
+        "'surname' as kind", "concat('Q', translate(id, '0123456789', 'abcdefghij')) as value")
+    values = values.union(spark.sql("select 'secret', '________'"))
+    values = values.selectExpr("kind", "value", "if(kind = 'secret', value, lower(value)) as form")
+    codes = surrogates.choose_codes(values, "key").join(values, ["kind", "form"])
+    made = codes.select(surrogates.stand_in(*map(codes.__getitem__, ("kind", "value", "code"))))
+    assert made.distinct().count() == 70_001
+
+
 def test_quality_rules_count_and_judge(spark):
     sentence = prose(8, 300)
     rows = [(1, sentence), (2, "word " * 100), (3, None), (4, "a # b\n\na # b\nc & d"),
