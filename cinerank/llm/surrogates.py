@@ -4,6 +4,7 @@ Each e-mail address, phone, card or account number, network address, secret and
 titled name gets a stand-in of its own kind and format, derived from a secret
 key.  The same person or number gets the same stand-in everywhere, different
 ones stay different, and no stand-in is a value that the texts really hold.
+Names found with a title are replaced wherever else the same text has them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from cinerank.session import materialise
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Г-н"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Г-жа"]
 TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.?"
-NAME = r"\p{Lu}[\p{L}'’\-]+"
+#: A capitalised word of two letters or more, without a possessive ending.
+NAME = (r"\p{Lu}(?:\p{L}++|(?=['’\-]\p{L}{2}))"
+        r"(?:['’\-](?![sS](?!\p{L}))\p{L}++){0,9}+")
 
 #: Kinds of personal data, in the order in which they are tried at one place.
 KINDS = {
@@ -161,6 +164,31 @@ def choose_codes(values: DataFrame, key: str, attempts: int = 50) -> DataFrame:
     raise ValueError(f"no distinct stand-ins after {attempts} draws")
 
 
+def without_names(text: Column, codes: Column) -> Column:
+    """``text`` with the names among the keys of ``codes`` replaced, whether or
+    not a title stands before them.  A word that is both surname and given name
+    counts as the surname."""
+    kinds = ("surname", "male", "female")
+    keys = F.filter(F.map_keys(codes), lambda k: F.substring_index(k, "\x00", 1).isin(*kinds))
+    forms = F.array_distinct(F.transform(keys, lambda k: F.substring_index(k, "\x00", -1)))
+    longest = F.reverse(F.array_sort(F.transform(
+        forms, lambda form: F.struct(F.length(form).alias("length"), form.alias("form")))))
+    # Names hold only letters, hyphens and apostrophes, which mean themselves in a pattern.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"),
+                       F.array_join(F.transform(longest, lambda pair: pair["form"]), "|"),
+                       F.lit(r")(?!\p{L})"))
+
+    def swap(word: Column) -> Column:
+        found = [(kind, codes[F.concat(F.lit(f"{kind}\x00"), F.lower(word))]) for kind in kinds]
+        return F.coalesce(*[F.when(code.isNotNull(), invented_name(F.lit(kind), word, code))
+                            for kind, code in found], word)
+
+    swapped = F.array_join(F.flatten(F.zip_with(
+        F.split(text, pattern, -1), F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), swap),
+        lambda gap, made: F.array(gap, F.coalesce(made, F.lit(""))))), "")
+    return F.when(F.size(keys) > 0, swapped).otherwise(text)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, all columns and rows kept.
 
@@ -189,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                              stand_in(unit["kind"], unit["value"], F.col("_codes")[name]))
         return F.aggregate(match["units"], match["text"], swap)
 
-    gaps = F.split("text", ANY, -1)
+    gaps = F.transform(F.split("text", ANY, -1), lambda gap: without_names(gap, F.col("_codes")))
     text = F.array_join(F.flatten(F.zip_with(
         gaps, F.transform("_found", replaced),
         lambda gap, made: F.array(gap, F.coalesce(made, F.lit(""))))), "")

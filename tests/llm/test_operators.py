@@ -196,6 +196,20 @@ def test_surrogates_hide_and_keep_apart(spark):
     assert surrogates.replace_personal_data(frame.limit(0), "key").count() == 0
 
 
+def test_names_without_a_title_get_the_same_stand_in(spark):
+    # Made-up persons.
+    rows = [(1, "Mr John Smith came. Later Smith said: John's SMITH-led smith, Smithers."),
+            (2, "Smith and John stay where no title tells that they are persons: 10.1.2.3."),
+            (3, "Mr O'Brien's car. O'Brien drove; Mr Smith's did not.")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
+    given, surname = re.search(r"Mr (\w+) (\w+) came", out[1]).groups()
+    assert out[1].endswith(f"Later {surname} said: {given}'s {surname.upper()}-led smith, Smithers.")
+    assert out[2].startswith("Smith and John stay")
+    other = re.match(r"Mr (\w+)'s", out[3])[1]
+    assert out[3] == f"Mr {other}'s car. {other} drove; Mr {surname}'s did not." and other != surname
+
+
 def test_colliding_stand_ins_are_drawn_again(spark):
     values = spark.createDataFrame([("social", f"{i:03d}-00-0000", f"{i:03d}000000") for i in range(300)],
                                    "kind string, value string, form string")
