@@ -120,6 +120,15 @@ def test_packing_plan_uses_every_piece_once():
     assert used == histogram
 
 
+@pytest.mark.parametrize("copies", [1, 60, 1_000_000])
+def test_packing_plan_finds_full_sequences(copies):
+    # Three full sequences; best fit and the fullest first filling both need a fourth.
+    lengths = [1248, 400, 400, 600, 764, 684, 200, 900, 948]
+    histogram = {n: copies * k for n, k in collections.Counter(lengths).items()}
+    plan = packing.plan_sequences(histogram, 2048)
+    assert sum(times for times, _ in plan) == 3 * copies
+
+
 def test_exact_copies_match_grouping_by_text(spark, monkeypatch):
     monkeypatch.setattr(exact_copies, "BLOCK", 16)  # so that short texts have many blocks
     base = ["a b", "a  b", "a\tb", None, "", "x" * 16, "x" * 17, prose(2, 30), prose(2, 29),
