@@ -23,6 +23,25 @@ TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.?"
 NAME = (r"\p{Lu}(?:\p{L}++|(?=['’\-]\p{L}{2}))"
         r"(?:['’\-](?![sS](?!\p{L}))\p{L}++){0,9}+")
 
+#: Ways to write phone numbers.  Those without a country code, brackets or a
+#: leading zero are told from plain figures by their grouping; groups that could as
+#: well be thousands (912 345 678), years, dates or longer lists stay.
+PHONES = [
+    r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?|(?!(?:(?:19|20)\d\d[ .\-]){2})\d{2,4}[ .\-])"
+    r"\d{3,4}[ .\-]\d{4}",
+    r"\+[17](?:[ .\-/()]{0,2}\d){10}",
+    r"\+[1-9](?:[ .\-/()]{0,2}\d){7,14}+",
+    r"(?=\(\d(?:[ .\-/)]{0,2}\d){7})\((?!(?:19|20)\d\d\))"
+    r"\d{2,5}\)[ .\-/]?\d{2,8}(?:[ .\-]\d{2,5}){0,3}",
+    r"0\d(?:[ .\-]\d\d){4}",
+    r"(?!\d\d[./\-]\d\d[./\-]\d{4}|(?<=\d[ .])\d{3}(?:[ .]\d{3}){2}(?!\d))"
+    r"(?=\d(?:[ ./\-]?\d){8})0\d{1,4}[ ./\-]\d{2,8}(?:[ .\-]\d{2,5}){0,4}",
+    r"(?<!\d[ ,.\-])(?:[1-9]\d{1,2}(?:[ \-]\d{3}(?:[ \-]\d\d){2}|(?:[ \-]\d\d){3})|[1-9]\d\d-\d{3}-\d{3}"
+    r"|[1-9]\d\d[ \-]\d{7}|[6-9]\d{4} \d{5})(?![ ,.\-]\d)",
+]
+#: Country codes have one to three digits, which their first ones tell.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Kinds of personal data, in the order in which they are tried at one place.
 KINDS = {
     "email": r"(?<![\w.%+\-])[\w.%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -31,8 +50,7 @@ KINDS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "card": r"(?<![\w.+\-])\d(?:[ \-]?\d){12,18}+(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?|\d{2,4}[ .\-])\d{3,4}[ .\-]\d{4}"
-             r"(?![\w\-])",
+    "phone": rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!-?\w|:\d)",
     "social": r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])",
     "person": rf"\b{TITLE} {NAME}(?: {NAME}){{0,2}}",
 }
@@ -115,7 +133,7 @@ def stand_in(kind: Column, value: Column, code: Column) -> Column:
     abc = "abcdefghijklmnopqrstuvwxyz"
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         number(code, i * 2) * 256 + number(code, i * 2 + 1)) % 254 + 1), ".")
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .\-(])", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     shaped = reshaped(value, code, abc)
     phone = F.concat(country, F.substr(shaped, F.length(country) + 1))
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)),

@@ -219,6 +219,21 @@ def test_names_without_a_title_get_the_same_stand_in(spark):
     assert out[3] == f"Mr {other}'s car. {other} drove; Mr {surname}'s did not." and other != surname
 
 
+def test_phone_numbers_of_all_forms_are_replaced_and_figures_stay(spark):
+    # Made-up phone numbers.
+    phones = ["+14155550123", "+1 415 555 0123", "+33 6 12 34 56 78", "030 12345678", "06 12 34 56 78",
+              "(030) 1234567", "089/12345678", "12 34 56 78", "495 123-45-67", "912-345-678"]
+    figures = ["12 345 678", "1 000 000 000", "2001 2002 2003", "1999-2005", "01.02.2003", "10000000",
+               "01-02-2003 12:30", "2021-03-04 05:06", "10 20 30 40 50 60", "12345-6789", "3.14159 2.71828"]
+    frame = spark.createDataFrame([(i, f"It is {text}, they say.") for i, text in
+                                   enumerate(phones + figures)], "doc_id long, text string")
+    out = {r.doc_id: r.text[6:-11] for r in surrogates.replace_personal_data(frame, "key").collect()}
+    for i, text in enumerate(phones):
+        assert out[i] != text and re.sub(r"\d", "0", out[i]) == re.sub(r"\d", "0", text), text
+    assert [out[i + len(phones)] for i in range(len(figures))] == figures
+    assert out[0] == out[1].replace(" ", "") and out[0].startswith("+1") and out[2].startswith("+33")
+
+
 def test_colliding_stand_ins_are_drawn_again(spark):
     values = spark.createDataFrame([("social", f"{i:03d}-00-0000", f"{i:03d}000000") for i in range(300)],
                                    "kind string, value string, form string")
