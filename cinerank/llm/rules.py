@@ -29,12 +29,14 @@ def in_band(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
 
 
 def compresses_like_prose(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    """Whether the whole text lies in its band and so do three quarters of its
-    full chunks."""
+    """Whether the whole text lies in its band and chunks with three quarters of
+    its bytes do so too, each in the band for its length."""
     if not in_band(data, compressor):
         return False
-    chunks = [data[i:i + CHUNK] for i in range(0, len(data) - CHUNK + 1, CHUNK)]
-    return 4 * sum(not in_band(chunk, compressor) for chunk in chunks) <= len(chunks)
+    if len(data) <= CHUNK:
+        return True
+    chunks = [data[i:i + CHUNK] for i in range(0, len(data), CHUNK)]
+    return 4 * sum(len(chunk) for chunk in chunks if not in_band(chunk, compressor)) <= len(data)
 
 
 def repeated_words(words: list[bytes]) -> int:

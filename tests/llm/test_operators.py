@@ -1,6 +1,7 @@
 """Every corpus operator against a brute-force version, the tokenizer
 libraries, or an exact round trip.  All texts are made up for the tests."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -10,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from tokenizers import Tokenizer
 
 from cinerank.llm import (encoding, exact_copies, near_copies, packing, quality, rules,
@@ -264,6 +266,16 @@ def test_quality_rules_count_and_judge(spark):
     assert (got[4].n_symbols, got[4].n_dup_lines, got[4].word_chars) == (3, 1, 9)
 
 
+def test_noise_after_the_last_full_chunk_counts():
+    # Made-up prose and encoded noise, together within the band for their length.
+    noise = base64.b64encode(np.random.default_rng(4).bytes(3064))[:4086]
+    compressor = zstandard.ZstdCompressor(level=3)
+    text = LONG.encode()[:4096]
+    assert rules.in_band(text + noise, compressor)
+    assert not rules.compresses_like_prose(text + noise, compressor)
+    assert rules.compresses_like_prose(LONG.encode()[:8182], compressor)
+
+
 def test_repeated_windows_count_each_word_once():
     words = b"a b c d e f a b c d e f z".split()
     assert rules.repeated_words(words) == 12 and rules.repeated_words(words[:6]) == 0
