@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (encoding, exact_copies, near_copies, packing, quality, rules,
-                          surrogates, token_counts, token_files, toxicity)
+from cinerank.llm import (contamination, encoding, exact_copies, lexical_search, near_copies,
+                          packing, quality, rules, surrogates, token_counts, token_files, toxicity)
 from cinerank.llm.bpe import ByteEncoder, WordEncoder
 from cinerank.llm.texts import read_documents
-from cinerank.session import new_run_dir
+from cinerank.session import materialise, new_run_dir
 
 #: Used when a caller has no secret of its own; set one for data that leaves the house.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
@@ -103,3 +103,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's set of four-word shingles and the smallest id
     that links of 85 % similarity lead to."""
     return near_copies.near_copies(read_documents(spark, folder), n=4, percent=85)
+
+
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in the ``benchmark`` table too."""
+    found = contamination.contamination(read_documents(spark, folder), read_benchmark(spark, folder))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each item of the ``benchmark`` table best."""
+    index = materialise(lexical_search.build_index(read_documents(spark, folder)), "word_index")
+    return lexical_search.search(index, read_benchmark(spark, folder))

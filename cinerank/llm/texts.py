@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
          "boolean": pa.bool_(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
-         "array<double>": pa.list_(pa.float64()), "array<binary>": pa.list_(pa.binary())}
+         "array<double>": pa.list_(pa.float64()), "array<binary>": pa.list_(pa.binary()),
+         "array<string>": pa.list_(pa.string())}
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
