@@ -71,16 +71,17 @@ def identities(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     level = name_equal(blocks, ["content"])
     documents = level.filter("_at = 0").select("_doc", "doc_id", "text_sha256", "blocks")
     done = level.filter("blocks = 1").select("_doc", "name")
-    level = level.filter("blocks > 1").select("_doc", "_at", "name")
+    level = level.filter("blocks > 1").select("_doc", "_at", "name", "_id")
     length = documents.agg(F.max("blocks")).first()[0] or 1
     while length > 1:
         length = (length + 1) // 2
         odd = F.col("_at") % 2
         pairs = (level.groupBy("_doc", F.expr("_at div 2").cast("int").alias("_at"))
-                 .agg(F.max(F.when(odd == 0, F.col("name"))).alias("left"),
+                 .agg(F.max(F.when(odd == 0, F.col("_id"))).alias("_id"),
+                      F.max(F.when(odd == 0, F.col("name"))).alias("left"),
                       F.max(F.when(odd == 1, F.col("name"))).alias("right")))
-        level = name_equal(pairs.withColumn("_id", F.monotonically_increasing_id()),
-                           ["left", "right"]).select("_doc", "_at", "name")
+        # A pair goes by the number of its left block, which no repeated task can change.
+        level = name_equal(pairs, ["left", "right"]).select("_doc", "_at", "name", "_id")
     return documents, done.union(level.select("_doc", "name"))
 
 
@@ -105,10 +106,10 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one that
     :func:`exact_copies` keeps, with all its columns."""
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"),
-                                                    F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(normalised(docs["text"]).cast("binary"), 256)
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    again = Window.partitionBy("_id", "_digest").orderBy("_id")  # rows that repeat id and text
-    return (docs.join(kept, same).withColumn("_again", F.row_number().over(again))
-            .filter("_again = 1").select(*docs.columns))
+    kept = exact_copies(docs).filter("kept").select("doc_id", "text_sha256").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.sha2(
+        normalised(F.col("text")).cast("binary"), 256).alias("digest"))
+    same = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["digest"] == kept["text_sha256"])
+    again = Window.partitionBy("id", "digest").orderBy("id")  # rows that repeat id and text
+    return (rows.join(kept, same, "left_semi").withColumn("again", F.row_number().over(again))
+            .filter("again = 1").select("row.*"))

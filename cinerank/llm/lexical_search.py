@@ -90,13 +90,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     A term is a run of ASCII letters and digits and of any characters beyond
     ASCII, with A to Z in lower case.  Null texts have none.
     """
-    def columns(ids: pa.Array, texts: pa.Array) -> list:
-        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        edges = [0, *(np.flatnonzero(np.diff(size // SHARD)) + 1).tolist(), len(size)]
-        return [list(column) for column in zip(*(
-            shard(ids[a:b], texts[a:b]) for a, b in zip(edges, edges[1:])))]
-
-    return map_columns(id_and_text(docs), columns, INDEX)
+    return map_columns(id_and_text(docs), lambda ids, texts: [[value] for value in shard(ids, texts)],
+                       INDEX, SHARD)
 
 
 def part(count: np.ndarray, damping: np.ndarray) -> np.ndarray:

@@ -27,7 +27,9 @@ from cinerank.llm.texts import binaries, id_and_text, map_columns
 from cinerank.session import materialise
 
 #: N-grams in a block of columns, and documents in a block of rows.
-COLUMNS, ROWS = 2_000_000, 1024
+COLUMNS, ROWS = 1_000_000, 1024
+#: Bytes of text that are cut into n-grams at once.
+SLICE = 4 << 20
 #: Odd multipliers that mix word hashes by place.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3],
@@ -110,7 +112,7 @@ def column_blocks(docs: DataFrame, n: int, blocks: int) -> DataFrame:
 
     return map_columns(id_and_text(docs), columns, {
         "column": "long", "keys": "binary", "sizes": "binary", "counts": "binary",
-        "grams": "binary"})
+        "grams": "binary"}, SLICE)
 
 
 def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -213,20 +215,15 @@ def multiply(percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
-    """``n_shingles`` and ``component_id`` for every row of ``docs``.
-
-    Two documents are linked when their sets of ``n``-word shingles have a
-    Jaccard similarity of ``percent`` or more; ``component_id`` is the smallest
-    ``doc_id`` that links lead to.  Texts without words are linked with nothing;
-    rows with a null id have a component like others but never name it.
-    """
+def linked_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, the ``key`` of its set and the ``label`` of the
+    sets that it is linked with, for every row of ``docs``."""
     def sets(doc_id: pa.Array, text: pa.Array) -> list:
         grams, size = shingle_sets(text, n)
         return [doc_id, size, set_keys(grams, size)]
 
     rows = materialise(map_columns(id_and_text(docs), sets, {
-        "doc_id": "long", "n_shingles": "long", "key": "long"}), "shingle_sets")
+        "doc_id": "long", "n_shingles": "long", "key": "long"}, SLICE), "shingle_sets")
     blocks = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // COLUMNS
     shared = (column_blocks(docs, n, blocks).groupBy("column")
               .applyInArrow(shared_grams(blocks),
@@ -256,8 +253,19 @@ def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
              .groupBy("family", F.expr("parts > 1").alias("large"), "i", "j")
              .applyInArrow(multiply(percent), "a long, b long"))
     label = components(links).withColumnRenamed("node", "key")
-    grouped = rows.join(label, "key", "left").withColumn(
+    return rows.join(label, "key", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "key")))
+
+
+def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
+    """``n_shingles`` and ``component_id`` for every row of ``docs``.
+
+    Two documents are linked when their sets of ``n``-word shingles have a
+    Jaccard similarity of ``percent`` or more; ``component_id`` is the smallest
+    ``doc_id`` that links lead to.  Texts without words are linked with nothing;
+    rows with a null id have a component like others but never name it.
+    """
+    grouped = linked_sets(docs, n, percent)
     smallest = grouped.filter("label is not null").groupBy("label").agg(
         F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "label", "left").select(
@@ -266,7 +274,17 @@ def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each linked group, the one with the
-    smallest id.  Rows without an id stay."""
-    extra = near_copies(docs, n, percent).filter("doc_id <> component_id")
-    extra = extra.select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    smallest id (a missing id comes last).
+
+    Rows are told apart by their place, not by their id, so a text that only shares
+    its id with another stays.  Texts without words are linked with nothing and stay.
+    """
+    tagged = materialise(docs.select(F.struct("*").alias("row"),
+                                     F.monotonically_increasing_id().alias("place")), "tagged")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
+    places = linked_sets(tagged.select(F.col("place").alias("doc_id"), "row.text"), n, percent)
+    grouped = places.filter("label is not null").withColumnRenamed("doc_id", "place").join(
+        tagged.select("place", "row.doc_id"), "place")
+    kept = grouped.groupBy("label").agg(F.min(first).getField("place").alias("place"))
+    extra = grouped.select("place").join(kept, "place", "left_anti")
+    return tagged.join(extra, "place", "left_anti").select("row.*")

@@ -12,6 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,7 +204,6 @@ def pack(pieces: DataFrame, capacity: int, salts: int = 256) -> DataFrame:
     ``salts`` groups, so a length that many pieces share is not one task's
     work.  Empty input gives no rows; equal pieces may swap places between runs.
     """
-    spark = pieces.sparkSession
     salted = Window.partitionBy("length", "_salt").orderBy("_row")
     numbered = materialise(
         pieces.withColumn("_row", F.monotonically_increasing_id())
@@ -212,18 +212,24 @@ def pack(pieces: DataFrame, capacity: int, salts: int = 256) -> DataFrame:
     groups = numbered.groupBy("length", "_salt").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_salt")) - F.col("_n")
     groups = groups.select("length", "_salt", before.alias("_before"))
-    histogram = {row.length: row.n for row in
-                 numbered.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    places, used, sequence = [], dict.fromkeys(histogram, 0), 0
-    for times, filling in plan_sequences(histogram, capacity):
-        offset = 0
-        for length in filling:
-            places.append((length, used[length], used[length] + times, sequence, offset))
-            used[length] += times
-            offset += length
-        sequence += times
-    places = spark.createDataFrame(
-        places, "length long, _from long, _to long, _sequence long, offset long")
+    histogram = numbered.groupBy("length").agg(F.count("*").alias("n"))
+
+    def planned(batches):  # one task, of at most ``capacity`` rows
+        lengths = {n: count for batch in batches for n, count in zip(*(c.to_pylist() for c in batch.columns))}
+        places, used, sequence = [], dict.fromkeys(lengths, 0), 0
+        for times, filling in plan_sequences(lengths, capacity):
+            offset = 0
+            for length in filling:
+                places.append((length, used[length], used[length] + times, sequence, offset))
+                used[length] += times
+                offset += length
+            sequence += times
+        if places:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*places)],
+                                             ["length", "_from", "_to", "_sequence", "offset"])
+
+    places = materialise(histogram.coalesce(1).mapInArrow(
+        planned, "length long, _from long, _to long, _sequence long, offset long"), "places")
     # Both tables are bounded by the number of lengths, not by the corpus.
     rank = F.col("_before") + F.col("_nth")
     return (numbered.join(F.broadcast(groups), ["length", "_salt"])

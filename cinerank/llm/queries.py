@@ -90,7 +90,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_chain(docs: DataFrame, folder: str) -> toxicity.Chain:
     """Toxicity models from the ``labels`` table for documents of ``docs``."""
     labels = docs.sparkSession.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    return toxicity.fit_chain(toxicity.with_categories(docs, labels, LABELLED), docs)
+    return toxicity.fit_chain(toxicity.labelled(labels, LABELLED), docs)
 
 
 def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:

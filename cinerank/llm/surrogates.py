@@ -18,7 +18,9 @@ from cinerank.session import materialise
 
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Г-н"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Г-жа"]
-TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.?"
+#: Titles that tell no gender.
+OTHER = ["Dr", "Prof", "Professor", "Doctor", "Docteur", "Doktor", "Доктор", "Профессор", "Κύριος", "Κυρία"]
+TITLE = f"(?:{'|'.join(MALE + FEMALE + OTHER)})\\.?"
 #: A capitalised word of two letters or more, without a possessive ending.
 NAME = (r"\p{Lu}(?:\p{L}++|(?=['’\-]\p{L}{2}))"
         r"(?:['’\-](?![sS](?!\p{L}))\p{L}++){0,9}+")
@@ -57,9 +59,14 @@ KINDS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: Syllables of invented names, by script.
 LATIN = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni", "ro", "su", "ta", "ve", "wi", "zo", "ka", "le"]
+GREEK = ["βα", "δε", "φι", "γο", "λα", "με", "νι", "ρο", "σα", "τε", "κι", "πο", "θα", "ζε", "χι", "ξο"]
 CYRILLIC = ["ба", "ве", "ди", "фо", "гу", "ла", "ме", "ни", "ро", "су", "та", "зе", "ки", "по", "ка", "ле"]
 
 
+#: Kinds of names, in the order in which a bare word is taken for one.
+NAMES = ("surname", "male", "female", "given")
+
+
 def match_kind(found: Column) -> Column:
     return F.coalesce(*[F.when(found.rlike(f"^(?:{pattern})$"), F.lit(kind))
                         for kind, pattern in KINDS.items()])
@@ -72,14 +79,17 @@ def units(found: Column) -> Column:
     tells; a secret gives only its value.
     """
     words = F.slice(F.split(found, " "), 2, 9)
-    given = F.when(found.rlike(f"^(?:{'|'.join(FEMALE)})\\b"), "female").otherwise("male")
+    given = (F.when(found.rlike(f"^(?:{'|'.join(FEMALE)})\\b"), "female")
+             .when(found.rlike(f"^(?:{'|'.join(MALE)})\\b"), "male").otherwise("given"))
     kind = match_kind(found)
     one = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
     names = F.transform(words, lambda word, i: one(
         F.when(i == F.size(words) - 1, "surname").otherwise(given), word))
     value = F.when(kind == "secret", F.regexp_extract(found, r"[A-Za-z0-9+/_\-]+$", 0))
+    # A long number is a card only if its check digit is right.
+    plain = ~kind.eqNullSafe("card") | F.call_function("luhn_check", F.regexp_replace(found, "[^0-9]", ""))
     return F.when(kind == "person", names).otherwise(
-        F.array(one(kind, value.otherwise(found))))
+        F.filter(F.array(one(kind, value.otherwise(found))), lambda _: plain))
 
 
 def canonical(kind: Column, value: Column) -> Column:
@@ -116,13 +126,14 @@ def invented_name(kind: Column, value: Column, code: Column) -> Column:
     """Four syllables and one more for each redraw, so that names never run out,
     in the script of ``value``, with an ending for the gender of given names,
     capitalised or in capitals as ``value`` is."""
-    russian = value.rlike(r"\p{IsCyrillic}")
+    russian, greek = value.rlike(r"\p{IsCyrillic}"), value.rlike(r"\p{IsGreek}")
+    scripted = lambda latin, other, third: F.when(russian, other).when(greek, third).otherwise(latin)
     pick = lambda syllables: F.array_join(F.transform(
         F.sequence(F.lit(0), redraws(code) + 3),
         lambda i: F.element_at(F.array(*map(F.lit, syllables)), number(code, i) % 16 + 1)), "")
-    ending = F.when(kind == "female", F.when(russian, "на").otherwise("na")).when(
-        kind == "male", F.when(russian, "н").otherwise("n")).otherwise("")
-    name = F.initcap(F.concat(F.when(russian, pick(CYRILLIC)).otherwise(pick(LATIN)), ending))
+    ending = F.when(kind == "female", scripted("na", "на", "να")).when(
+        kind == "male", scripted("n", "н", "ν")).otherwise("")
+    name = F.initcap(F.concat(scripted(pick(LATIN), pick(CYRILLIC), pick(GREEK)), ending))
     return F.when((F.length(value) > 1) & (value == F.upper(value)), F.upper(name)).otherwise(name)
 
 
@@ -151,7 +162,7 @@ def stand_in(kind: Column, value: Column, code: Column) -> Column:
                       .otherwise(shaped))
     return (F.when(kind == "address", octets).when(kind == "phone", phone)
             .when(kind == "card", card).when(kind == "email", email).when(kind == "secret", secret)
-            .when(kind.isin("female", "male", "surname"), invented_name(kind, value, code))
+            .when(kind.isin(*NAMES), invented_name(kind, value, code))
             .otherwise(shaped))
 
 
@@ -186,8 +197,7 @@ def without_names(text: Column, codes: Column) -> Column:
     """``text`` with the names among the keys of ``codes`` replaced, whether or
     not a title stands before them.  A word that is both surname and given name
     counts as the surname."""
-    kinds = ("surname", "male", "female")
-    keys = F.filter(F.map_keys(codes), lambda k: F.substring_index(k, "\x00", 1).isin(*kinds))
+    keys = F.filter(F.map_keys(codes), lambda k: F.substring_index(k, "\x00", 1).isin(*NAMES))
     forms = F.array_distinct(F.transform(keys, lambda k: F.substring_index(k, "\x00", -1)))
     longest = F.reverse(F.array_sort(F.transform(
         forms, lambda form: F.struct(F.length(form).alias("length"), form.alias("form")))))
@@ -197,7 +207,7 @@ def without_names(text: Column, codes: Column) -> Column:
                        F.lit(r")(?!\p{L})"))
 
     def swap(word: Column) -> Column:
-        found = [(kind, codes[F.concat(F.lit(f"{kind}\x00"), F.lower(word))]) for kind in kinds]
+        found = [(kind, codes[F.concat(F.lit(f"{kind}\x00"), F.lower(word))]) for kind in NAMES]
         return F.coalesce(*[F.when(code.isNotNull(), invented_name(F.lit(kind), word, code))
                             for kind, code in found], word)
 
@@ -214,30 +224,37 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     are.  ``key`` decides the stand-ins: the same key gives the same ones, as
     long as no collision forces another draw.
     """
-    columns = docs.columns
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     hits = materialise(
-        docs.filter(has).withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_found", F.transform(F.regexp_extract_all("text", F.lit(ANY), 0),
-                                          lambda m: F.struct(m.alias("text"), units(m).alias("units")))),
+        docs.filter(has).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"),
+                                F.transform(F.regexp_extract_all("text", F.lit(ANY), 0), lambda m: F.struct(
+                                    m.alias("text"), units(m).alias("units"))).alias("found")),
         "personal_data")
-    values = hits.select("_row", F.explode(F.flatten(F.col("_found.units"))).alias("unit")).select(
-        "_row", "unit.kind", "unit.value").withColumn("form", canonical(F.col("kind"), F.col("value")))
+    values = hits.select("place", F.explode(F.flatten(F.col("found.units"))).alias("unit")).select(
+        "place", "unit.kind", "unit.value").withColumn("form", canonical(F.col("kind"), F.col("value")))
     codes = choose_codes(values.groupBy("kind", "form").agg(F.min("value").alias("value")), key)
     entry = F.struct(F.concat_ws("\x00", "kind", "form"), "code")
-    by_row = (values.select("_row", "kind", "form").distinct().join(codes, ["kind", "form"])
-              .groupBy("_row").agg(F.map_from_entries(F.collect_list(entry)).alias("_codes")))
+    by_row = (values.select("place", "kind", "form").distinct().join(codes, ["kind", "form"])
+              .groupBy("place").agg(F.map_from_entries(F.collect_list(entry)).alias("codes")))
 
     def replaced(match: Column) -> Column:
-        def swap(text: Column, unit: Column) -> Column:
+        def made(unit: Column) -> Column:
             name = F.concat_ws("\x00", unit["kind"], canonical(unit["kind"], unit["value"]))
-            return F.replace(text, unit["value"],
-                             stand_in(unit["kind"], unit["value"], F.col("_codes")[name]))
-        return F.aggregate(match["units"], match["text"], swap)
+            return stand_in(unit["kind"], unit["value"], F.col("codes")[name])
+
+        # A name is put together from all its new words at once, so that none is looked for in another.
+        first = match["units"][0]
+        return (F.when(F.size(match["units"]) == 0, match["text"])
+                .when(first["kind"].isin(*NAMES), F.concat_ws(
+                    " ", F.substring_index(match["text"], " ", 1),
+                    F.array_join(F.transform(match["units"], made), " ")))
+                .otherwise(F.replace(match["text"], first["value"], made(first))))
 
-    gaps = F.transform(F.split("text", ANY, -1), lambda gap: without_names(gap, F.col("_codes")))
+    gaps = F.transform(F.split("row.text", ANY, -1), lambda gap: without_names(gap, F.col("codes")))
     text = F.array_join(F.flatten(F.zip_with(
-        gaps, F.transform("_found", replaced),
+        gaps, F.transform("found", replaced),
         lambda gap, made: F.array(gap, F.coalesce(made, F.lit(""))))), "")
-    changed = hits.join(by_row, "_row").withColumn("text", text).select(*columns)
-    return docs.filter(~has).unionByName(changed)
+    # A text may hold nothing but numbers that turned out to be no cards: it has no codes.
+    text = F.when(F.col("codes").isNull(), F.col("row.text")).otherwise(text)
+    changed = hits.join(by_row, "place", "left").select(F.col("row").withField("text", text).alias("row"))
+    return docs.filter(~has).unionByName(changed.select("row.*"))

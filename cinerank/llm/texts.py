@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +26,29 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
 
 
-def map_columns(frame: DataFrame, columns: Callable, fields: dict[str, str]) -> DataFrame:
+def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of whole rows with about ``most`` bytes of ``text`` each."""
+    size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // most)) + 1
+    for a, b in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
+def map_columns(frame: DataFrame, columns: Callable, fields: dict[str, str],
+                most: int | None = None) -> DataFrame:
     """Apply ``columns`` to each Arrow batch of ``frame``.
 
     ``columns`` gets one Arrow array per column of ``frame`` and returns the
     new columns in the order of ``fields`` (name to type).  The session's Arrow
-    limits bound a batch, so a task never holds more than one batch of texts.
+    limits bound a batch, so a task never holds more than one batch of texts;
+    ``most`` hands it over in parts of about so many bytes.
     """
     schema = pa.schema([(name, ARROW[kind]) for name, kind in fields.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = columns(*batch.columns)
+            for part in (slices(batch, most) if most else [batch]) if batch.num_rows else []:
+                made = columns(*part.columns)
                 yield pa.RecordBatch.from_arrays(
                     [values if isinstance(values, pa.Array) else pa.array(values, kind)
                      for values, kind in zip(made, schema.types)], schema=schema)

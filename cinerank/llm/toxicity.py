@@ -17,33 +17,25 @@ from cinerank.llm.linear import (Presence, logistic, probability, sample_feature
                                  telling_features)
 from cinerank.llm.texts import id_and_text, map_columns
 
-#: Plain English insults.  They split the examples into open insults and abuse in
-#: other words or languages; what marks either is learned.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid",
-           "trash", "worthless"]
-CATEGORIES = ["insult", "other_abuse", "toxic"]
-
-
-def with_categories(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``doc_id`` and a 0/1 column per category for up to ``limit`` labelled
-    documents, chosen by a hash of the id.  An id with several labels is toxic
-    if one of them says so; null labels are left out."""
-    labels = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int"))
-              .dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    open_insult = F.lower("text").rlike(rf"\b(?:{'|'.join(INSULTS)})\b").cast("int")
-    return (id_and_text(docs).join(F.broadcast(labels), "doc_id").groupBy("doc_id")
-            .agg((F.max("toxic") * F.coalesce(F.max(open_insult), F.lit(0))).alias("insult"),
-                 F.max("toxic").alias("toxic"))
-            .select("doc_id", "insult", (F.col("toxic") - F.col("insult")).alias("other_abuse"),
-                    "toxic"))
+#: Label columns in the order in which they are predicted; the last one decides.
+CATEGORIES = ["quality", "toxic"]
+
+
+def labelled(labels: DataFrame, limit: int, categories: list[str] = CATEGORIES) -> DataFrame:
+    """``doc_id`` and the 0/1 columns ``categories`` for up to ``limit`` labelled
+    documents, chosen by a hash of the id.  An id with several labels has a
+    category if one of them says so; rows with a null are left out."""
+    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
+                          *[F.col(c).cast("int").alias(c) for c in categories])
+            .dropna().groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
 
 
 class Chain:
     """Models of all categories in order, over shared features."""
 
-    def __init__(self, presence: Presence, models: list[np.ndarray]):
-        self.presence, self.models = presence, models
+    def __init__(self, presence: Presence, models: list[np.ndarray], categories: list[str]):
+        self.presence, self.models, self.categories = presence, models, categories
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Probabilities, one column per category."""
@@ -72,7 +64,7 @@ def fit_chain(examples: DataFrame, docs: DataFrame, categories: list[str] = CATE
             unseen[fold == k] = probability(x[fold == k], logistic(x[fold != k], y[fold != k, c]))
         models.append(logistic(x, y[:, c]))
         x = np.hstack([x, unseen[:, None].astype(np.float32)])
-    return Chain(presence, models)
+    return Chain(presence, models, categories)
 
 
 def toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
@@ -85,7 +77,7 @@ def toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame
         return [doc_id, *p.T, p[:, -1] > threshold]
 
     return map_columns(id_and_text(docs), columns, {
-        "doc_id": "long", **{f"{c}_probability": "double" for c in CATEGORIES},
+        "doc_id": "long", **{f"{c}_probability": "double" for c in chain.categories},
         "is_toxic": "boolean"})
 
 

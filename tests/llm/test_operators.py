@@ -14,7 +14,7 @@ import sentencepiece
 import zstandard
 from tokenizers import Tokenizer
 
-from cinerank.llm import (encoding, exact_copies, near_copies, packing, quality, rules,
+from cinerank.llm import (encoding, exact_copies, linear, near_copies, packing, quality, rules,
                           surrogates, token_counts, token_files, toxicity)
 from cinerank.llm.bpe import ByteEncoder, WordEncoder
 
@@ -282,23 +282,63 @@ def test_repeated_windows_count_each_word_once():
 
 
 def test_toxicity_chain_learns_held_out_documents(spark):
-    # Made-up abuse: plain insults, and an invented word that only labels reveal.
+    # Made-up abuse: two invented words, one of which also marks poor texts.
     rows, labels = [], []
     for i in range(400):
-        bad = ["", " you idiot and moron", " grumpfel"][i % 3]
+        bad = ["", " you blarg and snorf", " grumpfel"][i % 3]
         rows.append((i, prose(i, 50) + bad, "x"))
         if i < 300:
-            labels.append((i, int(i % 3 > 0)))
+            labels.append((i, int(i % 3 < 2), int(i % 3 > 0)))
     docs = spark.createDataFrame([*rows, (900, None, "x")], "doc_id long, text string, is_toxic string")
-    labels = spark.createDataFrame([*labels, (5, None), (5, 1)], "doc_id long, toxic int")
-    chain = toxicity.fit_chain(toxicity.with_categories(docs, labels, 1000), docs)
-    got = {r.doc_id: r.is_toxic for r in toxicity.toxicity(docs, chain).collect()}
+    labels = spark.createDataFrame([*labels, (5, 1, None), (5, 0, 1)], "doc_id long, quality int, toxic int")
+    chain = toxicity.fit_chain(toxicity.labelled(labels, 1000), docs)
+    scored = toxicity.toxicity(docs, chain)
+    assert scored.columns == ["doc_id", "quality_probability", "toxic_probability", "is_toxic"]
+    got = {r.doc_id: r.is_toxic for r in scored.collect()}
     assert all(got[i] == (i % 3 > 0) for i in range(300, 400)) and got[900] is False
     assert toxicity.drop_toxic(docs, chain).columns == docs.columns
-    none = toxicity.fit_chain(toxicity.with_categories(docs, labels.limit(0), 1000), docs)
+    assert toxicity.toxicity(docs.limit(0), chain).count() == 0
+    none = toxicity.fit_chain(toxicity.labelled(labels.limit(0), 1000), docs)
     assert toxicity.toxicity(docs, none).filter("is_toxic").count() == 0
 
 
+def test_chain_equals_its_models_one_after_the_other(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20) + " odd" * (i % 2)) for i in range(80)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality", "cast(doc_id % 4 = 1 as int) toxic")
+    chain = toxicity.fit_chain(toxicity.labelled(labels, 100), docs)
+    for row in toxicity.toxicity(docs, chain).join(docs, "doc_id").limit(9).collect():
+        seen = {feature for word in row.text.split() for feature in linear.word_features(word)}
+        x = [float(feature in seen) for feature in chain.presence.column]
+        for weights in chain.models:
+            x.append(1 / (1 + np.exp(-(np.dot(x, weights[:-1]) + weights[-1]))))
+        assert np.allclose(x[-2:], [row.quality_probability, row.toxic_probability], atol=1e-4)
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    one, two = prose(50, 60), prose(51, 60)
+    rows = [(1, one, "a", 1), (2, one + " more", "b", 2), (2, two, "c", 3), (3, None, "d", 4), (None, two, "e", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _found long")
+    assert {r["_id"] for r in near_copies.drop_near_copies(docs).collect()} == {"a", "c", "d"}
+    left = exact_copies.drop_copies(docs)
+    assert left.columns == docs.columns and {r["_id"] for r in left.collect()} == {"a", "b", "c", "d"}
+    assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_parts_of_names_are_not_replaced_inside_others(spark):
+    # Made-up persons and numbers; the last number has a wrong check digit.
+    rows = [(1, "Mr John Johnson came. Later Johnson left.", "x", "y"), (2, "Dr. Anna Roe, Κυρία Παππά.", "x", "y"),
+            (3, "Cards 4111111111111111 and 4111111111111112.", "x", "y"), (4, "Only 4111111111111112.", "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string, codes string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    given, surname, again = re.fullmatch(r"Mr (\w+) (\w+) came\. Later (\w+) left\.", out[1]).groups()
+    assert surname == again and not {"John", "Johnson", "son"} & {given, surname, surname[-3:]}
+    greek = re.fullmatch(r"Dr\. (?!Anna)\w+ (?!Roe)\w+, Κυρία (\w+)\.", out[2])[1]
+    assert greek != "Παππά" and all("α" <= c <= "ω" for c in greek[1:])
+    assert out[3].endswith(" and 4111111111111112.") and "4111111111111111" not in out[3]
+    assert out[4] == rows[3][1]
+
+
 def test_quality_classifier_tells_junk_from_prose(spark):
     rows = [(i, prose(i, 80) + ".") for i in range(150)]
     rows += [(1000 + i, " ".join(w + "***" for w in prose(i, 80).split())) for i in range(50)]
