@@ -119,8 +119,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
              .join(windows.join(by_item, "window").select("id", "item_id"), "id")
              .groupBy("text_key").agg(F.array_sort(F.collect_set(
                  F.col("item_id").cast("string"))).alias("items")))
+    # Written first, so that the join below can split a text that very many documents share.
+    marked = materialise(hit.join(named, "text_key", "left"), "marked_texts")
     none = F.array().cast("array<string>")
     return (texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
-            .join(hit.join(named, "text_key"), "text_key", "left")
+            .join(marked, "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", none).alias("items")))
