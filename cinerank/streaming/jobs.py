@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinerank import schemas
@@ -113,16 +113,15 @@ def start_queue_events(records: DataFrame, out_dir: str, checkpoint: str,
             .foreachBatch(lambda df, bid: _write_events(df, bid, out_dir, QUEUE_PLACE)).start())
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written under ``root`` by per-batch writes, with ``batch_id``.
-    An empty or missing folder reads as an empty table."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """All rows that finished micro-batches later than ``after`` wrote under
+    ``root``, with ``batch_id``.  A batch that is still being written is left
+    out; an empty or missing folder reads as an empty table."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    done = [_batch_path(root, n) for n in _list_ids(spark, root, f"{BATCH_COL}=") if n > after]
+    if not done:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(*done)
 
 
 EVENT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("uid", T.LongType()),
@@ -226,16 +225,19 @@ def _history_update(limit: int):
     return update
 
 
+def _use_rocksdb(spark: SparkSession) -> None:
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
+            "RocksDBStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def recent_history(accepted: DataFrame, limit: int = realtime.HISTORY) -> DataFrame:
     """Keep each user's ``limit`` newest events (by time, then offset) as
     streaming state.  For every user touched by a micro-batch it emits the new
     history (``kind = 'history'``, ``pos`` 1 = newest) and the batch's own
     events (``kind = 'event'``), so later steps also see events that fall
     outside the history."""
-    spark = accepted.sparkSession
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
-            "RocksDBStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    _use_rocksdb(accepted.sparkSession)
     return accepted.groupBy("uid").applyInPandasWithState(
         _history_update(limit), HISTORY_ROWS, HISTORY_STATE, "update",
         GroupStateTimeout.NoTimeout)
@@ -277,22 +279,6 @@ NESTED_RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()),
                                    T.StructField("recs", schemas.RECS)])
 
 
-# Number of user buckets of the rated-set tables.  Keep it fixed for the life
-# of a job (events and base pairs must agree); size it so that one bucket of
-# the rated pairs is a few hundred megabytes.
-USER_BUCKETS = 64
-BUCKET_COL = "ub"
-EVENT_BUCKETED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
-    T.StructField(BATCH_COL, T.LongType()), T.StructField(BUCKET_COL, T.IntegerType())])
-RATED_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
-                             T.StructField(BUCKET_COL, T.IntegerType())])
-
-
-def user_bucket(uid, buckets: int = USER_BUCKETS):
-    """Bucket of a user id; rated-set tables are partitioned by it."""
-    return F.pmod(F.xxhash64(uid), F.lit(buckets)).cast("int")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -300,114 +286,114 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def prepare_rated_base(ratings: DataFrame, out_dir: str, buckets: int = USER_BUCKETS) -> str:
-    """Write the rated ``(uid, mid)`` pairs of the stored ratings once,
-    partitioned by user bucket, so each micro-batch reads only the buckets of
-    the users it touches.  A restarted job reuses the written copy."""
-    path = f"{out_dir}/rated_base"
-    if not _exists(ratings.sparkSession, f"{path}/_SUCCESS"):
-        pairs = (ratings.select("uid", "mid").distinct()
-                 .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets)))
-        # One task per bucket, rows sorted by user: one file per bucket folder
-        # and tight per-row-group user ranges.
-        (pairs.repartition(buckets, BUCKET_COL).sortWithinPartitions("uid")
-         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
-    return path
-
-
-def _rated_pairs(spark: SparkSession, out_dir: str, rated_base: str, touched: DataFrame,
-                 wanted: list[int], batch_id: int) -> DataFrame:
-    """Rated pairs of the touched users: the newest compacted snapshot of
-    rated pairs (or the base pairs) plus the events stored since, reading
-    only the touched user buckets."""
-    snapshots = _list_ids(spark, f"{out_dir}/rated/{COMPACTED}", "upto=")
-    upto = snapshots[-1] if snapshots else -1
-    base_path = f"{out_dir}/rated/{COMPACTED}/upto={upto}" if snapshots else rated_base
-    stored = (spark.read.schema(RATED_SCHEMA).parquet(base_path)
-              .filter(F.col(BUCKET_COL).isin(wanted)))
-    logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
-              .filter(F.col(BUCKET_COL).isin(wanted) & (F.col(BATCH_COL) > upto)
-                      & (F.col(BATCH_COL) <= batch_id)))
-    return realtime.rated_pairs(stored.join(touched, [BUCKET_COL, "uid"], "left_semi"),
-                                logged.join(touched, [BUCKET_COL, "uid"], "left_semi"))
-
-
-def compact_rated(spark: SparkSession, out_dir: str, rated_base: str) -> int:
-    """Fold the events stored so far into a snapshot of rated pairs,
-    partitioned by user bucket, under ``out_dir/rated/_compacted/upto=N``."""
-    ids = _list_ids(spark, f"{out_dir}/events", f"{BATCH_COL}=")
-    if not ids:
-        return -1
-    upto = ids[-1]
-    snapshots = _list_ids(spark, f"{out_dir}/rated/{COMPACTED}", "upto=")
-    prev = snapshots[-1] if snapshots else -1
-    if prev >= upto:  # nothing new; a snapshot never replaces the one it is read from
-        return prev
-    base_path = f"{out_dir}/rated/{COMPACTED}/upto={prev}" if snapshots else rated_base
-    stored = spark.read.schema(RATED_SCHEMA).parquet(base_path)
-    logged = (spark.read.schema(EVENT_BUCKETED_SCHEMA).parquet(f"{out_dir}/events")
-              .filter((F.col(BATCH_COL) > prev) & (F.col(BATCH_COL) <= upto))
-              .select("uid", "mid", BUCKET_COL))
-    (stored.unionByName(logged).distinct().repartition(BUCKET_COL).sortWithinPartitions("uid")
-     .write.mode("overwrite").partitionBy(BUCKET_COL)
-     .parquet(f"{out_dir}/rated/{COMPACTED}/upto={upto}"))
-    return upto
+EDGE_SCHEMA = T.StructType([T.StructField("mid", T.LongType()), T.StructField("nth", T.IntegerType()),
+                            T.StructField("rid", T.LongType()), T.StructField("r", T.DoubleType())])
+
+#: What the state gives for each user of a micro-batch: the newest ratings in
+#: order, the batch's own events, and every movie the user has ever rated.
+ACTIVITY = ("uid long, mids array<long>, scores array<double>, rated array<long>, "
+            "new_mids array<long>, new_scores array<double>, new_times array<long>, "
+            "new_seqs array<long>")
+
+
+class UserActivity(StatefulProcessor):
+    """Keeps each user's newest ``limit`` events and the set of rated movies.
+
+    The set starts from the stored ratings, which are read once, when the
+    stream first starts; from then on a micro-batch costs only its own users.
+    It can hold no more than the catalogue does."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.history = handle.getValueState("history", HISTORY_STATE)
+        self.rated = handle.getValueState("rated", "mids array<long>")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.rated.update((sorted(initialState["mids"].iloc[0]),))
 
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)
+        fresh = [new[name].tolist() for name in ("mid", "score", "timestamp", "seq")]
+        old = self.history.get() if self.history.exists() else ([], [], [], [])
+        kept = sorted(zip(*(list(a) + b for a, b in zip(old, fresh))),
+                      key=lambda event: (event[2], event[3], event[0], event[1]), reverse=True)[:self.limit]
+        history = tuple(map(list, zip(*kept)))
+        known = self.rated.get()[0] if self.rated.exists() else []
+        rated = sorted({*known, *fresh[0]})
+        self.history.update(history)
+        if len(rated) > len(known):
+            self.rated.update((rated,))
+        yield pd.DataFrame({"uid": [int(key[0])], "mids": [history[0]], "scores": [history[1]],
+                            "rated": [rated], "new_mids": [fresh[0]], "new_scores": [fresh[1]],
+                            "new_times": [fresh[2]], "new_seqs": [fresh[3]]})
 
-def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, rated_base: str,
-                 sims: DataFrame, buckets: int) -> None:
-    spark = batch.sparkSession
+    def close(self) -> None:
+        pass
+
+
+def user_activity(accepted: DataFrame, ratings: DataFrame,
+                  limit: int = realtime.HISTORY) -> DataFrame:
+    """One row per user and micro-batch (see ``ACTIVITY``) from the accepted
+    events, with the rated sets of ``ratings`` as initial state."""
+    _use_rocksdb(accepted.sparkSession)
+    rated = ratings.groupBy("uid").agg(F.collect_set("mid").alias("mids"))
+    return accepted.groupBy("uid").transformWithStateInPandas(
+        UserActivity(limit), ACTIVITY, "Update", "None", initialState=rated.groupBy("uid"))
+
+
+def stored_edges(sims: DataFrame, out_dir: str) -> DataFrame:
+    """The similarity edges, each numbered by its place among those of its
+    movie, written once under ``out_dir``.  A restarted job reads that copy."""
+    path = f"{out_dir}/edges"
+    if not _exists(sims.sparkSession, f"{path}/_SUCCESS"):
+        (realtime.ranked_edges(sims).select(EDGE_SCHEMA.names).repartitionByRange("mid", "nth")
+         .sortWithinPartitions("mid", "nth").write.mode("overwrite").parquet(path))
+    return sims.sparkSession.read.schema(EDGE_SCHEMA).parquet(path)
+
+
+def _write_lists(batch: DataFrame, batch_id: int, out_dir: str, edges: DataFrame) -> None:
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = batch.filter(F.col("kind") == "event").select(
-            "seq", "uid", "mid", "score", "timestamp")
-        (fresh.withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets))
-         .repartition(BUCKET_COL)
-         .write.mode("overwrite").partitionBy(BUCKET_COL)
-         .parquet(_batch_path(f"{out_dir}/events", batch_id)))
+        fresh = batch.select("uid", F.inline(F.arrays_zip("new_mids", "new_scores", "new_times",
+                                                          "new_seqs")).alias(
+            "mid", "score", "timestamp", "seq"))
         time_ordered_deltas(fresh).write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/rating_deltas", batch_id))
-        touched = (batch.select("uid").distinct()
-                   .withColumn(BUCKET_COL, user_bucket(F.col("uid"), buckets)).persist())
-        # The touched buckets are at most ``buckets`` small numbers: filtering
-        # on them prunes every other partition of the rated-set tables.
-        wanted = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
-        history = batch.filter(F.col("kind") == "history").select("uid", "pos", "mid", "score")
-        rated = _rated_pairs(spark, out_dir, rated_base, touched, wanted, batch_id)
-        triggers = history.filter(F.col("pos") == 1).select("uid", "mid")
-        candidates = realtime.unseen_neighbours(triggers, sims, rated)
-        scored = realtime.realtime_scores(candidates, history, sims)
+        history = batch.select("uid", F.inline(F.arrays_zip("mids", "scores")).alias("mid", "score"))
+        triggers = batch.select("uid", F.col("mids")[0].alias("mid"))
+        rated = batch.select("uid", F.explode("rated").alias("mid"))
+        candidates = realtime.unseen_ranked(triggers, edges, rated)
+        scored = realtime.realtime_scores(candidates, history, edges)
         ranked = lists.top_n(scored, ["uid"], lists.desc_score("r"), realtime.CANDIDATES)
         nested = lists.nest_recs(ranked, "uid")
-        store = (touched.select("uid").join(nested, "uid", "left")
+        store = (batch.select("uid").join(nested, "uid", "left")
                  .select("uid", F.coalesce("recs", F.array().cast(schemas.RECS)).alias("recs")))
         store.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/recs", batch_id))
-        touched.unpersist()
     finally:
         batch.unpersist()
 
 
 def start_stream_recs(lines: DataFrame, ratings: DataFrame, sims: DataFrame, out_dir: str,
                       checkpoint: str, available_now: bool = False,
-                      interval: str = "2 seconds",
-                      buckets: int = USER_BUCKETS) -> list[StreamingQuery]:
+                      interval: str = "2 seconds") -> list[StreamingQuery]:
     """Real-time recommendation job.
 
-    Keeps recent-history state per user; every micro-batch stores its
-    accepted events (the rated set and the ratings upsert read them), then
-    rebuilds the list of each touched user from the trigger's unseen
-    neighbours scored against the history, and stores it nested, an empty
-    list included, under ``out_dir/recs``.  Rated sets are read from tables
-    partitioned by user bucket, so a micro-batch never scans the whole
-    ratings table.  A second query diverts malformed events to
-    ``out_dir/quarantine``.  ``sims`` is loaded once, at start."""
-    rated_base = prepare_rated_base(ratings, out_dir, buckets)
+    Keeps each user's recent history and rated movies as state.  Every
+    micro-batch rebuilds the list of each of its users from the unseen
+    neighbours of the newest rated movie, scored against the history, and stores
+    it nested, an empty list included, under ``out_dir/recs``; the changed ratings
+    go to ``out_dir/rating_deltas``.  A second query diverts malformed events to
+    ``out_dir/quarantine``.
+
+    ``ratings`` is read when the stream first starts and ``sims`` is written once
+    in the form that the job needs; later micro-batches and restarts read neither."""
+    edges = stored_edges(sims, out_dir)
     accepted, _ = events.parse_rating_events(lines)
-    recs = (_writer(recent_history(accepted), f"{checkpoint}/lists", available_now, interval)
+    recs = (_writer(user_activity(accepted, ratings), f"{checkpoint}/lists", available_now, interval)
             .outputMode("update")
-            .foreachBatch(lambda df, bid: _write_lists(df, bid, out_dir, rated_base, sims,
-                                                       buckets))
-            .start())
+            .foreachBatch(lambda df, bid: _write_lists(df, bid, out_dir, edges)).start())
     bad = events.split_events(lines).filter(~F.col("ok")).select("seq", "payload")
     quarantine = (_writer(bad, f"{checkpoint}/quarantine", available_now, interval)
                   .format("parquet").outputMode("append").start(f"{out_dir}/quarantine"))
@@ -479,13 +465,12 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     compacted snapshot: the snapshot plus only the batches after it.  Folder
     names starting with '_' are not read as batches."""
     snapshots = _list_ids(spark, f"{root}/{COMPACTED}", "upto=")
-    batches = read_batches(spark, root, schema)
     if not snapshots:
-        return batches
+        return read_batches(spark, root, schema)
     upto = snapshots[-1]
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     snapshot = spark.read.schema(full).parquet(f"{root}/{COMPACTED}/upto={upto}")
-    return snapshot.unionByName(batches.filter(F.col(BATCH_COL) > upto))
+    return snapshot.unionByName(read_batches(spark, root, schema, after=upto))
 
 
 def compact_versions(spark: SparkSession, root: str, schema: T.StructType, reduce) -> int:
@@ -531,7 +516,6 @@ def compact_stream_recs(spark: SparkSession, out_dir: str) -> dict:
     """Compact the stores of the real-time recommendation job: the list store
     (newest list per user) and the rating deltas (one row per pair)."""
     return {
-        "rated": compact_rated(spark, out_dir, f"{out_dir}/rated_base"),
         "recs": compact_versions(spark, f"{out_dir}/recs", NESTED_RECS_SCHEMA, latest_rows("uid")),
         "rating_deltas": compact_versions(spark, f"{out_dir}/rating_deltas", TIMED_DELTA_SCHEMA,
                                           merged_deltas),

@@ -112,11 +112,12 @@ def test_stream_recs_match_batch_lists(spark, tiny, scratch, staged):
             .select(F.col("a.mid").alias("mid"), F.col("b.mid").alias("rid"),
                     (0.61 + ((F.col("a.mid") + F.col("b.mid")) % 37) / 100.0).alias("r")))
     out, ckpt = scratch + "/recs", scratch + "/ckpt-recs"
+    wrong = spark.createDataFrame([], sims.schema)  # a restart reads the edges written at first
     for k, p in enumerate(paths):
         _land(p)
         if k in (0, 3):
             _run(spark, lambda lines, o, c, **kw: jobs.start_stream_recs(
-                lines, ratings, sims, o, c, **kw), src, out, ckpt)
+                lines, ratings, wrong if k else sims, o, c, **kw), src, out, ckpt)
     log = spark.read.parquet(tiny + "/rating_log.parquet")
     accepted, _ = events.parse_rating_events(log)
     _same(jobs.stored_lists(spark, out), realtime.stream_lists(accepted, ratings, sims))
@@ -169,7 +170,7 @@ def test_compaction_keeps_results(spark, tiny, scratch, staged):
     _run(spark, start, src, out, ckpt)
     before_lists = _rounded(jobs.stored_lists(spark, out)).collect()
     done = jobs.compact_stream_recs(spark, out)
-    assert done["recs"] >= 0 and done["rated"] >= 0
+    assert done["recs"] >= 0 and done["rating_deltas"] >= 0
     after = _rounded(jobs.stored_lists(spark, out)).collect()
     assert sorted(before_lists) == sorted(after)
     # Made up: a snapshot and a batch whose writing was cut off; both are left alone.
@@ -218,3 +219,39 @@ def test_neighbours_reach_past_rated_movies(spark):
     got = unseen_neighbours(triggers, sims, rated).orderBy("uid", "rank").collect()
     assert [r.mid for r in got if r.uid == 7] == list(range(31, 51))
     assert [r.mid for r in got if r.uid == 8] == list(range(1, 21))
+
+
+def test_micro_batches_read_neither_ratings_nor_all_edges_again(spark, tiny, scratch, staged, monkeypatch):
+    """A micro-batch reads its own rows and the written edges, nothing else."""
+    src, paths = staged
+    ratings = spark.read.parquet(tiny + "/ratings.parquet")
+    sims = ratings.select("mid", (F.col("mid") + 1).alias("rid"), F.lit(0.7).alias("r")).distinct()
+    ranked, read, original = [], [], jobs._write_lists
+
+    def watched(batch, batch_id, out_dir, edges):
+        candidates = realtime.unseen_ranked(batch.select("uid", F.col("mids")[0].alias("mid")), edges,
+                                            batch.select("uid", F.explode("rated").alias("mid")))
+        read.extend(candidates.inputFiles())
+        original(batch, batch_id, out_dir, edges)
+
+    plain = realtime.ranked_edges
+    monkeypatch.setattr(jobs, "_write_lists", watched)
+    monkeypatch.setattr(realtime, "ranked_edges", lambda edges: ranked.append(1) or plain(edges))
+    for p in paths:
+        _land(p)
+    _run(spark, lambda lines, o, c, **kw: jobs.start_stream_recs(lines, ratings, sims, o, c, **kw),
+         src, scratch + "/out", scratch + "/ckpt")
+    assert len(ranked) == 1  # numbered once for all four micro-batches
+    assert read and all("/out/edges/" in path for path in read)
+
+
+def test_users_of_one_trigger_movie_get_their_own_lists(spark):
+    """Half of all users share a trigger; each still loses only the movies they rated."""
+    sims = spark.createDataFrame([(0, i, 1 - i / 100) for i in range(1, 40)] + [(1, 2, 0.9)],
+                                 "mid long, rid long, r double")
+    triggers = spark.range(300).selectExpr("id as uid", "if(id % 2 = 0, 0, id) as mid")
+    rated = spark.range(300).selectExpr("id as uid", "id % 7 + 1 as mid")
+    expected = {uid: [i for i in range(1, 40) if i != uid % 7 + 1][:20] for uid in range(0, 300, 2)}
+    rows = realtime.unseen_neighbours(triggers, sims, rated).orderBy("uid", "rank").collect()
+    got = {uid: [r.mid for r in rows if r.uid == uid] for uid in {r.uid for r in rows}}
+    assert got == expected  # user 1 has rated the only neighbour of movie 1
