@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -307,27 +307,23 @@ class UserActivity(StatefulProcessor):
         self.limit = limit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getValueState("history", HISTORY_STATE)
-        self.rated = handle.getValueState("rated", "mids array<long>")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.rated.update((sorted(initialState["mids"].iloc[0]),))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows), ignore_index=True)
-        fresh = [new[name].tolist() for name in ("mid", "score", "timestamp", "seq")]
-        old = self.history.get() if self.history.exists() else ([], [], [], [])
-        kept = sorted(zip(*(list(a) + b for a, b in zip(old, fresh))),
-                      key=lambda event: (event[2], event[3], event[0], event[1]), reverse=True)[:self.limit]
-        history = tuple(map(list, zip(*kept)))
-        known = self.rated.get()[0] if self.rated.exists() else []
-        rated = sorted({*known, *fresh[0]})
-        self.history.update(history)
-        if len(rated) > len(known):
-            self.rated.update((rated,))
-        yield pd.DataFrame({"uid": [int(key[0])], "mids": [history[0]], "scores": [history[1]],
-                            "rated": [rated], "new_mids": [fresh[0]], "new_scores": [fresh[1]],
-                            "new_times": [fresh[2]], "new_seqs": [fresh[3]]})
+        # One value for everything: each access is a round trip between Python and Spark.
+        self.known = handle.getValueState("known", T.StructType(
+            HISTORY_STATE.fields + [T.StructField("rated", T.ArrayType(T.LongType()))]))
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.known.update(([], [], [], [], list(initialState["mids"])))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        events = [(row["mid"], row["score"], row["timestamp"], row["seq"]) for row in rows]
+        *old, rated = self.known.get() or ([], [], [], [], [])
+        kept = sorted([*zip(*old), *events], key=lambda e: (e[2], e[3], e[0], e[1]), reverse=True)
+        history = [list(column) for column in zip(*kept[:self.limit])]
+        fresh = [list(column) for column in zip(*events)]
+        rated = list({*rated, *fresh[0]})
+        self.known.update((*history, rated))
+        yield Row(uid=key[0], mids=history[0], scores=history[1], rated=rated, new_mids=fresh[0],
+                  new_scores=fresh[1], new_times=fresh[2], new_seqs=fresh[3])
 
     def close(self) -> None:
         pass
@@ -339,7 +335,7 @@ def user_activity(accepted: DataFrame, ratings: DataFrame,
     events, with the rated sets of ``ratings`` as initial state."""
     _use_rocksdb(accepted.sparkSession)
     rated = ratings.groupBy("uid").agg(F.collect_set("mid").alias("mids"))
-    return accepted.groupBy("uid").transformWithStateInPandas(
+    return accepted.groupBy("uid").transformWithState(
         UserActivity(limit), ACTIVITY, "Update", "None", initialState=rated.groupBy("uid"))
 
 
