@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -84,6 +85,30 @@ def rmse(actual: DataFrame, predicted: DataFrame) -> DataFrame:
                       F.sqrt(F.avg(F.pow(F.col("score") - F.col("prediction"), 2))).alias("rmse"))
 
 
+def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Vectors of users from their own ``ratings`` (one row per ``uid, mid``) and
+    the known vectors of the movies: ``id, features``.
+
+    Each vector minimises the squared error of the user's scores plus ``reg`` times
+    their number times its squared length, as a training step would.  Users without
+    a rated movie that has a vector get no row."""
+    rated = (ratings.join(item_factors.select(F.col("id").alias("mid"), "features"), "mid")
+             .groupBy("uid").agg(F.collect_list("score").alias("scores"),
+                                 F.flatten(F.collect_list(F.col("features").cast("array<double>"))).alias("flat")))
+
+    def solve(batches):
+        for batch in batches:
+            vectors = []
+            for scores, flat in zip(batch["scores"], batch["flat"]):
+                s = scores.values.to_numpy()
+                x = flat.values.to_numpy().reshape(len(s), -1)
+                vectors.append(np.linalg.solve(x.T @ x + reg * len(s) * np.eye(x.shape[1]), x.T @ s))
+            yield pa.RecordBatch.from_arrays([batch["uid"], pa.array(vectors, pa.list_(pa.float64()))],
+                                             ["id", "features"])
+
+    return rated.mapInArrow(solve, "id long, features array<double>")
+
+
 def _blocks(count: int, block: int) -> int:
     return max(1, math.ceil(count / block))
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import java_string_hash, request_millis, trim_ascii
+from cinerank.functions.columns import epoch_seconds, java_string_hash, request_millis, trim_ascii
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -42,6 +42,27 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame,
                     F.coalesce("base_ts", "ev_ts").alias("timestamp")))
 
 
+def rating_history(versions: DataFrame) -> DataFrame:
+    """Every version of each rating with its period of validity: ``uid, mid,
+    score, valid_from, valid_to``, the last one open.
+
+    ``versions`` are rating rows in any order, repeats included; times in
+    milliseconds are read as such.  Of several scores at one time the largest
+    counts, and a score equal to the one before is no new version."""
+    pair = Window.partitionBy("uid", "mid").orderBy("valid_from")
+    return (versions.groupBy("uid", "mid", epoch_seconds(F.col("timestamp")).alias("valid_from"))
+            .agg(F.max("score").alias("score"))
+            .withColumn("_before", F.lag("score").over(pair))
+            .filter(~F.col("score").eqNullSafe(F.col("_before")))
+            .select("uid", "mid", "score", "valid_from", F.lead("valid_from").over(pair).alias("valid_to")))
+
+
+def ratings_as_of(history: DataFrame, time: int) -> DataFrame:
+    """The rating of each pair that held at ``time`` (epoch seconds)."""
+    holds = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+    return history.filter(holds).select("uid", "mid", "score", F.col("valid_from").alias("timestamp"))
+
+
 def append_tags(tags: DataFrame, new: DataFrame) -> DataFrame:
     """Append tag rows without de-duplication."""
     return tags.unionByName(new.select("uid", "mid", "tag", "timestamp"))

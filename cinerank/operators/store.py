@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,20 @@ def compact_writes(writes: DataFrame, snapshot: DataFrame | None = None) -> Data
     nothing = F.array().cast(writes.schema["rated"].dataType)
     return lists.join(rated, "uid", "left").select(
         "uid", "batch", "recs", F.coalesce("rated", nothing).alias("rated"))
+
+
+def list_hits(writes: DataFrame) -> DataFrame:
+    """For every rating that a batch stored, its place in the user's list before:
+    ``uid, batch, mid, score, list_batch, position``.
+
+    The list before is the last one of the user's latest earlier batch, however
+    old; ``position`` is null where it does not hold the movie.  A write that was
+    tried again adds nothing."""
+    lists = writes.groupBy("uid", "batch").agg(F.max_by("recs", "write_id").alias("recs"))
+    earlier = F.lag(F.struct("batch", "recs")).over(Window.partitionBy("uid").orderBy("batch"))
+    rated = (writes.select("uid", "batch", "write_id", F.inline("rated"))
+             .groupBy("uid", "batch", "mid").agg(F.max_by("score", "write_id").alias("score")))
+    position = F.array_position(F.col("before.recs.rid"), F.col("mid"))
+    return rated.join(lists.select("uid", "batch", earlier.alias("before")), ["uid", "batch"]).select(
+        "uid", "batch", "mid", "score", F.col("before.batch").alias("list_batch"),
+        F.nullif(position, F.lit(0)).cast("int").alias("position"))

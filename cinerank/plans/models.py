@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import list_length
-from cinerank.operators import blend, collaborative, lists, lookups, stats
+from cinerank.operators import (blend, collaborative, events, lists, lookups, maintenance, realtime,
+                                stats)
 from cinerank.plans.statistics import genre_top_lists
 from cinerank.session import materialise, new_run_dir
 from cinerank.sources import read_table, write_table
@@ -131,6 +132,28 @@ def item_similarity_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.item_similarity(items, SIMILARITY_CUT)
 
 
+def fold_in_job(spark: SparkSession, data_dir: str, item_factors: DataFrame, stored: DataFrame,
+                out_dir: str | None = None) -> DataFrame:
+    """Fresh lists for the users with new rating events, from the stored movie
+    vectors ``item_factors`` (``id, features``) and without training: ``uid, rank,
+    mid, r``.
+
+    Writes the new ``user_vectors`` and, as ``user_recs``, the ``stored`` lists
+    (``uid, recs``) with those of these users replaced."""
+    out_dir = out_dir or new_run_dir(spark, "fold_in")
+    accepted, _ = events.parse_rating_events(read_table(spark, data_dir, "rating_log"))
+    accepted = materialise(accepted, "events")
+    users = accepted.select("uid").distinct()
+    current = maintenance.upsert_ratings(
+        read_table(spark, data_dir, "ratings").join(users, "uid", "left_semi"), accepted)
+    write_table(collaborative.fold_in(current, item_factors), f"{out_dir}/user_vectors")
+    vectors = spark.read.parquet(f"{out_dir}/user_vectors")
+    recs = materialise(collaborative.user_recs(vectors, item_factors, LIST_LENGTH), "lists")
+    write_table(realtime.replace_lists(stored, lists.nest_recs(recs, "uid")), f"{out_dir}/user_recs",
+                cluster_by=["uid"])
+    return recs
+
+
 def als_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuning grid (rank 30..70 by reg 1, 0.1, 0.001) and report each
     fit's training error and the winner: ``rank, reg, rmse, is_best``."""

@@ -55,6 +55,33 @@ def stored_feeds_job(spark: SparkSession, data_dir: str, offline: DataFrame,
     return spark.read.parquet(f"{out_dir}/feeds")
 
 
+def realtime_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What users rated next, against the real-time list they had: ``uid, batch,
+    mid, score, list_batch, position``.  Also writes ``by_position``: how many
+    ratings each place got, and how many of them above 3."""
+    out_dir = out_dir or new_run_dir(spark, "realtime_hits")
+    writes = store.finished_writes(read_table(spark, data_dir, "store_writes"),
+                                   read_table(spark, data_dir, "store_batches"))
+    store.list_hits(writes).write.parquet(f"{out_dir}/hits")
+    hits = spark.read.parquet(f"{out_dir}/hits")
+    (hits.groupBy("position").agg(F.count("*").alias("ratings"), F.count_if(F.col("score") > 3).alias("liked"))
+     .write.parquet(f"{out_dir}/by_position"))
+    return hits
+
+
+REALTIME_HITS_SQL = """
+WITH w AS (SELECT * FROM store_writes
+           WHERE batch IN (SELECT batch FROM store_batches WHERE committed IS NOT NULL)),
+l AS (SELECT uid, batch, arg_max(recs, write_id) AS recs FROM w GROUP BY uid, batch),
+p AS (SELECT uid, batch, lag(batch) OVER u AS list_batch, lag(recs) OVER u AS recs
+      FROM l WINDOW u AS (PARTITION BY uid ORDER BY batch)),
+i AS (SELECT uid, batch, write_id, unnest(rated) AS item FROM w),
+r AS (SELECT uid, batch, item.mid AS mid, arg_max(item.score, write_id) AS score
+      FROM i GROUP BY uid, batch, item.mid)
+SELECT r.uid, r.batch, r.mid, r.score, p.list_batch,
+       CAST(nullif(list_position([e.rid FOR e IN p.recs], r.mid), 0) AS INTEGER) AS position
+FROM r JOIN p USING (uid, batch)"""
+
 COMPACT_STREAM_STORE_SQL = """
 WITH w AS (SELECT * FROM store_writes
            WHERE batch IN (SELECT batch FROM store_batches WHERE committed IS NOT NULL)),

@@ -8,11 +8,17 @@ folder; outputs to a fresh run folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinerank.operators.catalog import genre_top_movies
+from cinerank.plans.statistics import MONTH_OF_RATING
+from cinerank.plans.upkeep import UPSERT_RATINGS_SQL
 from cinerank.session import new_checkpoint_dir, new_run_dir
 from cinerank.sources import read_table
-from cinerank.streaming import jobs
+from cinerank.streaming import jobs, live_statistics
 
 FORWARDED = "seq BIGINT, key STRING, value STRING"
 
@@ -93,3 +99,31 @@ def queue_events_job(records: DataFrame, out_dir: str | None = None) -> DataFram
     _finish(jobs.start_queue_events(records, out_dir, new_checkpoint_dir(spark, "queue_events"),
                                     available_now=True))
     return jobs.read_batches(spark, f"{out_dir}/events", jobs.QUEUE_EVENT_SCHEMA).drop(jobs.BATCH_COL)
+
+
+def live_statistics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Popularity statistics of the current ratings, kept up by the streamed log:
+    ``yearmonth, mid, count, avg``.
+
+    A changed score replaces the old one.  Also writes ``movies`` (all-time count
+    and mean of each movie) and ``genre_top`` (the ten best-rated movies of each
+    genre) under a new folder of ``out_dir``.  Run again with the same ``out_dir`` and
+    ``checkpoint``, the job goes on where it stopped."""
+    out_dir = out_dir or new_run_dir(spark, "live_statistics")
+    _finish(live_statistics.start_live_statistics(
+        _lines(spark, data_dir), read_table(spark, data_dir, "ratings"), out_dir,
+        checkpoint or new_checkpoint_dir(spark, "live_statistics"), available_now=True))
+    reports = f"{out_dir}/reports/{uuid.uuid4().hex}"
+    live_statistics.monthly_statistics(spark, out_dir).write.parquet(f"{reports}/months")
+    months = spark.read.parquet(f"{reports}/months")
+    (months.groupBy("mid").agg(F.sum("count").alias("count"), (F.sum("total") / F.sum("count")).alias("avg"))
+     .write.parquet(f"{reports}/movies"))
+    genre_top_movies(read_table(spark, data_dir, "movies"), spark.read.parquet(f"{reports}/movies").select(
+        "mid", "avg")).write.parquet(f"{reports}/genre_top")
+    return months.select("yearmonth", "mid", "count", (F.col("total") / F.col("count")).alias("avg"))
+
+
+LIVE_STATISTICS_SQL = f"""
+SELECT {MONTH_OF_RATING} AS yearmonth, mid, count(*) AS count, avg(score) AS avg
+FROM ({UPSERT_RATINGS_SQL}) GROUP BY ALL"""

@@ -291,3 +291,28 @@ d AS (SELECT c.request_id, c.username, c.uid,
                   WHEN held OR (c.ts, c.request_id) <> w.win THEN 'collision' END AS reason
       FROM c LEFT JOIN w USING (uid))
 SELECT request_id, username, CAST(uid AS BIGINT) AS uid, reason IS NULL AS accepted, reason FROM d"""
+
+
+def ratings_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return every version of each rating, from the ratings table and
+    the log, with its period of validity.  ``maintenance.ratings_as_of`` reads the
+    table as of any moment."""
+    out_dir = out_dir or new_run_dir(spark, "ratings_history")
+    accepted, _ = events.parse_rating_events(read_table(spark, data_dir, "rating_log"))
+    columns = ["uid", "mid", "score", "timestamp"]
+    versions = read_table(spark, data_dir, "ratings").select(columns).unionByName(accepted.select(columns))
+    write_table(maintenance.rating_history(versions), f"{out_dir}/ratings_history",
+                cluster_by=["mid", "uid", "valid_from"])
+    return spark.read.parquet(f"{out_dir}/ratings_history")
+
+
+RATINGS_HISTORY_SQL = f"""
+WITH v AS (SELECT uid, mid, score, timestamp FROM ratings
+           UNION ALL SELECT uid, mid, score, timestamp FROM ({LOG_EVENTS_SQL})),
+t AS (SELECT uid, mid, max(score) AS score,
+             CASE WHEN timestamp >= 100000000000 THEN timestamp // 1000 ELSE timestamp END AS valid_from
+      FROM v GROUP BY uid, mid, valid_from),
+c AS (SELECT *, lag(score) OVER (PARTITION BY uid, mid ORDER BY valid_from) AS before FROM t)
+SELECT uid, mid, score, valid_from,
+       lead(valid_from) OVER (PARTITION BY uid, mid ORDER BY valid_from) AS valid_to
+FROM c WHERE before IS DISTINCT FROM score"""

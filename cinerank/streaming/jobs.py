@@ -225,7 +225,7 @@ def _history_update(limit: int):
     return update
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
             "RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -237,7 +237,7 @@ def recent_history(accepted: DataFrame, limit: int = realtime.HISTORY) -> DataFr
     history (``kind = 'history'``, ``pos`` 1 = newest) and the batch's own
     events (``kind = 'event'``), so later steps also see events that fall
     outside the history."""
-    _use_rocksdb(accepted.sparkSession)
+    use_rocksdb(accepted.sparkSession)
     return accepted.groupBy("uid").applyInPandasWithState(
         _history_update(limit), HISTORY_ROWS, HISTORY_STATE, "update",
         GroupStateTimeout.NoTimeout)
@@ -279,7 +279,7 @@ NESTED_RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()),
                                    T.StructField("recs", schemas.RECS)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -333,7 +333,7 @@ def user_activity(accepted: DataFrame, ratings: DataFrame,
                   limit: int = realtime.HISTORY) -> DataFrame:
     """One row per user and micro-batch (see ``ACTIVITY``) from the accepted
     events, with the rated sets of ``ratings`` as initial state."""
-    _use_rocksdb(accepted.sparkSession)
+    use_rocksdb(accepted.sparkSession)
     rated = ratings.groupBy("uid").agg(F.collect_set("mid").alias("mids"))
     return accepted.groupBy("uid").transformWithState(
         UserActivity(limit), ACTIVITY, "Update", "None", initialState=rated.groupBy("uid"))
@@ -343,7 +343,7 @@ def stored_edges(sims: DataFrame, out_dir: str) -> DataFrame:
     """The similarity edges, each numbered by its place among those of its
     movie, written once under ``out_dir``.  A restarted job reads that copy."""
     path = f"{out_dir}/edges"
-    if not _exists(sims.sparkSession, f"{path}/_SUCCESS"):
+    if not path_exists(sims.sparkSession, f"{path}/_SUCCESS"):
         (realtime.ranked_edges(sims).select(EDGE_SCHEMA.names).repartitionByRange("mid", "nth")
          .sortWithinPartitions("mid", "nth").write.mode("overwrite").parquet(path))
     return sims.sparkSession.read.schema(EDGE_SCHEMA).parquet(path)
@@ -442,7 +442,7 @@ def _list_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers ``N`` of the finished sub-folders ``<prefix>N`` directly under
     ``root``.  A folder is finished once Spark has put ``_SUCCESS`` there, so a
     batch or snapshot still being written is left for the next time."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
