@@ -265,9 +265,10 @@ def near_copies(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     ``doc_id`` that links lead to.  Texts without words are linked with nothing;
     rows with a null id have a component like others but never name it.
     """
-    grouped = linked_sets(docs, n, percent)
-    smallest = grouped.filter("label is not null").groupBy("label").agg(
-        F.min("doc_id").alias("component_id"))
+    grouped = materialise(linked_sets(docs, n, percent), "linked_sets")
+    # Written first, so that the join below can split a label that very many rows have.
+    smallest = materialise(grouped.filter("label is not null").groupBy("label").agg(
+        F.min("doc_id").alias("component_id")), "components")
     return grouped.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -283,8 +284,8 @@ def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                                      F.monotonically_increasing_id().alias("place")), "tagged")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
     places = linked_sets(tagged.select(F.col("place").alias("doc_id"), "row.text"), n, percent)
-    grouped = places.filter("label is not null").withColumnRenamed("doc_id", "place").join(
-        tagged.select("place", "row.doc_id"), "place")
+    grouped = materialise(places.filter("label is not null").withColumnRenamed("doc_id", "place").join(
+        tagged.select("place", "row.doc_id"), "place"), "linked_rows")
     kept = grouped.groupBy("label").agg(F.min(first).getField("place").alias("place"))
     extra = grouped.select("place").join(kept, "place", "left_anti")
     return tagged.join(extra, "place", "left_anti").select("row.*")
