@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.operators.lists import desc_score, top_n
-from cinerank.session import checkpoint_root
+from cinerank.session import checkpoint_root, materialise
 
 DEFAULT_BLOCK = 2048
 ALS_BLOCKS = 10
@@ -187,10 +187,117 @@ def item_similarity(item_factors: DataFrame, threshold: float = 0.6,
     return _similar_blocks(_with_block(unit, nblocks), pairs, threshold, digits)
 
 
+def sign_plan(items: int, block: int, threshold: float, recall: float) -> tuple[int, int]:
+    """How many random planes make one bucket number, and how many such numbers
+    each item needs: buckets of about ``block`` items, and a pair exactly at the
+    ``threshold`` shares at least one with probability ``recall``."""
+    planes = max(0, math.ceil(math.log2(max(1, items) / block)))
+    together = (1 - math.acos(threshold) / math.pi) ** planes
+    return planes, 1 if planes == 0 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
+def item_similarity_approx(item_factors: DataFrame, threshold: float = 0.6, recall: float = 0.95,
+                           digits: int | None = None, block: int = DEFAULT_BLOCK,
+                           seed: int = 42) -> DataFrame:
+    """Most of the edges of :func:`item_similarity`, for catalogues too large to
+    compare every pair: ``mid, rid, r``, with exact ``r`` and in both directions.
+
+    Random planes through the origin cut the space into buckets, several times
+    over, and only items that share a bucket are compared. Similar items are rarely
+    on two sides of a plane, so each edge is found with probability ``recall`` or
+    more (``threshold`` must not be negative). A pair is reported by the first
+    bucket that it shares, so no duplicates have to be removed. Buckets with more
+    than ``block`` items are compared in pairs of blocks, however many items share
+    one direction."""
+    unit = _unit(item_factors)
+    size = unit.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    planes, tables = sign_plan(size[0], block, threshold, recall)
+    normals = np.random.default_rng(seed).normal(size=(tables * planes, size[1] or 0))
+
+    def buckets(batches):
+        for batch in batches:
+            sides = np.vstack([v.values.to_numpy() for v in batch["v"]]) @ normals.T > 0
+            codes = sides.reshape(len(sides), tables, planes) @ (1 << np.arange(planes, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["v"], pa.array(list(codes), pa.list_(pa.int64()))], ["id", "v", "codes"])
+
+    coded = materialise(unit.mapInArrow(buckets, "id long, v array<double>, codes array<long>"), "buckets")
+    placed = coded.select("id", "v", "codes", F.posexplode("codes").alias("t", "code"))
+    split = (placed.groupBy("t", "code").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    # A block meets itself and each other block of its bucket once, under the key (b, p) with b <= p.
+    met = (placed.join(split, ["t", "code"]).withColumn("blk", mine)
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("t", "code", F.least("blk", "other").alias("b"), F.greatest("blk", "other").alias("p"),
+                   (F.col("blk") > F.col("other")).alias("second"), "id", "v", "codes"))
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        same = bool(pdf["b"].iloc[0] == pdf["p"].iloc[0])
+        a = pdf if same else pdf[~pdf["second"]]
+        b = pdf if same else pdf[pdf["second"]]
+        if len(a) == 0 or len(b) == 0:
+            return pd.DataFrame({"mid": [], "rid": [], "r": []})
+        sims = _as_matrix(a["v"]) @ _as_matrix(b["v"]).T
+        ia, ib = np.nonzero((sims if digits is None else np.round(sims, digits)) > threshold)
+        mids, rids, r = a["id"].to_numpy()[ia], b["id"].to_numpy()[ib], sims[ia, ib]
+        earlier = np.zeros(len(ia), bool)
+        codes_a, codes_b = np.vstack(a["codes"]), np.vstack(b["codes"])
+        for t in range(int(pdf["t"].iloc[0])):
+            earlier |= codes_a[ia, t] == codes_b[ib, t]
+        keep = ~earlier & (mids != rids)
+        edges = pd.DataFrame({"mid": mids[keep], "rid": rids[keep], "r": r[keep]})
+        return edges if same else pd.concat([edges, edges.rename(columns={"mid": "rid", "rid": "mid"})])
+
+    return met.groupBy("t", "code", "b", "p").applyInPandas(compare, EDGE_SCHEMA)
+
+
 RECS_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
                             T.StructField("r", T.DoubleType())])
 
 
+def best_items(users: np.ndarray, items: np.ndarray, rated_rows: np.ndarray, rated_cols: np.ndarray,
+               n: int, min_score: float, digits: int, chunk: int):
+    """Each user's best ``n`` items by dot product above ``min_score``, ties of the
+    last included, without the pairs ``rated_rows, rated_cols``: user rows, item
+    rows, scores, and the number of products that were computed.
+
+    Items are taken by falling length of their vectors. A product is at most the
+    product of both lengths, so a user is done once that bound falls below the
+    ``n``-th best score so far; the result equals that of all products."""
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    rated_at = place[rated_cols]
+    reach = np.linalg.norm(users, axis=1)
+    best = np.full((len(users), n), -np.inf)
+    slack = 10.0 ** -digits  # scores are compared after rounding
+    found, products = [], 0
+    for start in range(0, len(order), chunk):
+        cols = order[start:start + chunk]
+        bound = reach * lengths[cols[0]]
+        active = np.nonzero(bound * (1 + 1e-9) + slack >= np.maximum(best[:, -1], min_score))[0]
+        if len(active) == 0:
+            break
+        scores = users[active] @ items[cols].T
+        products += scores.size
+        valid = scores > min_score
+        row_of = np.full(len(users), -1)
+        row_of[active] = np.arange(len(active))
+        inside = (rated_at >= start) & (rated_at < start + len(cols)) & (row_of[rated_rows] >= 0)
+        valid[row_of[rated_rows[inside]], rated_at[inside] - start] = False
+        rounded = np.where(valid, np.round(scores, digits), -np.inf)
+        pool = np.concatenate([best[active], rounded], axis=1)
+        best[active] = -np.partition(-pool, n - 1, axis=1)[:, :n]
+        r, c = np.nonzero(valid & (rounded >= best[active, -1][:, None]))
+        found.append((active[r], cols[c], scores[r, c], rounded[r, c]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), products
+    rows, cols, scores, rounded = map(np.concatenate, zip(*found))
+    last = rounded >= best[rows, -1]
+    return rows[last], cols[last], scores[last], products
+
+
 def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
               exclude: DataFrame | None = None, min_score: float = 0.0,
               digits: int = 9, user_block: int = 8192, item_block: int = 16384,
@@ -203,10 +310,10 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
     Users and items are hashed into blocks and every (user block, item block)
     pair is scored in one task.  Each user's vector travels once per item
     block and each item's once per user block, so blocks are large; inside
-    the task the items are scored ``chunk`` at a time, which bounds memory,
-    and only each user's best ``n`` per chunk (with ties at the boundary)
-    leave the task.  A final top-``n`` per user, limited map-side, merges
-    them."""
+    the task :func:`best_items` scores ``chunk`` items at a time, longest
+    vectors first, which bounds memory and lets it stop early, and only each
+    user's best ``n`` (with ties at the boundary) leave the task.  A final
+    top-``n`` per user, limited map-side, merges them."""
     users = user_factors.select("id", F.col("features").alias("v"))
     n_users = users.count()
     # At least about two user blocks per core, so small inputs still use the
@@ -229,14 +336,6 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"), F.col("blk").alias("ib"),
         F.lit(1).alias("side"), "id", "v", F.lit(None).cast("array<bigint>").alias("rated"))
 
-    def best_in_chunk(s: np.ndarray, valid: np.ndarray):
-        rounded = np.where(valid, np.round(s, digits), -np.inf)
-        k = min(n, s.shape[1])
-        # Keep each user's k best and every tie of the k-th: the final top-n
-        # across chunks and blocks orders them exactly.
-        kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
-        return np.nonzero(valid & (rounded >= kth[:, None]))
-
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         us = pdf[pdf["side"] == 0]
         its = pdf[pdf["side"] == 1]
@@ -257,19 +356,8 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, n: int = 10,
             rated_rows, rated_cols = rated_rows[hit], rated_cols[hit].astype(np.int64)
         else:
             rated_rows = rated_cols = np.zeros(0, np.int64)
-        out_u, out_m, out_r = [], [], []
-        for start in range(0, len(item_ids), chunk):
-            stop = min(start + chunk, len(item_ids))
-            s = uvec @ ivec[start:stop].T
-            valid = s > min_score
-            inside = (rated_cols >= start) & (rated_cols < stop)
-            valid[rated_rows[inside], rated_cols[inside] - start] = False
-            r_idx, c_idx = best_in_chunk(s, valid)
-            out_u.append(user_ids[r_idx])
-            out_m.append(item_ids[start + c_idx])
-            out_r.append(s[r_idx, c_idx])
-        return pd.DataFrame({"uid": np.concatenate(out_u), "mid": np.concatenate(out_m),
-                             "r": np.concatenate(out_r)})
+        rows, cols, scores, _ = best_items(uvec, ivec, rated_rows, rated_cols, n, min_score, digits, chunk)
+        return pd.DataFrame({"uid": user_ids[rows], "mid": item_ids[cols], "r": scores})
 
     # One partition per block pair: a fixed-count repartition is kept as is by
     # adaptive execution, so the heavy groups are never merged into one task.
@@ -298,7 +386,32 @@ def tune_als(ratings: DataFrame, ranks=(30, 40, 50, 60, 70), regs=(1.0, 0.1, 0.0
         model = als.copy(params).fit(train)
         err = (model.transform(test)
                .agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("prediction"), 2)))).first()[0])
-        return int(params[als.rank]), float(params[als.regParam]), float(err)
+        return int(params[als.rank]), float(params[als.regParam]), math.nan if err is None else float(err)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit_one, grid))
+
+
+def halve_als(train: DataFrame, validation: DataFrame, ranks=(30, 40, 50, 60, 70),
+              regs=(1.0, 0.1, 0.001), first_iter: int = 1, max_iter: int = 9, keep: float = 1 / 3,
+              seed: int = 42, parallelism: int = 3, blocks: int = ALS_BLOCKS) -> list[tuple]:
+    """Search the grid of ``(rank, reg)`` by successive halving: every setting is
+    fitted with ``first_iter`` iterations, the best ``keep`` of them by error on
+    ``validation`` go on with ``1 / keep`` times as many, and so on up to ``max_iter``.
+
+    Returns ``(rank, reg, iterations, rmse)`` per fit, a handful of numbers. The
+    setting with the least error among the fits with most iterations wins. A setting
+    whose predictions are not finite, or that predicts nothing, comes last."""
+    settings = [(rank, reg) for rank in ranks for reg in regs]
+    iterations, fits = first_iter, []
+    while True:
+        errors = []
+        for rank in sorted({rank for rank, _ in settings}):
+            errors += tune_als(train, [rank], [reg for r, reg in settings if r == rank], iterations, seed,
+                               validation, parallelism, blocks)
+        errors.sort(key=lambda fit: (not math.isfinite(fit[2]), fit[2], fit[0], fit[1]))
+        fits += [(rank, reg, iterations, err) for rank, reg, err in errors]
+        if iterations >= max_iter or len(errors) == 1:
+            return fits
+        settings = [(rank, reg) for rank, reg, _ in errors[:math.ceil(len(errors) * keep)]]
+        iterations = min(max_iter, math.ceil(iterations / keep))

@@ -168,6 +168,24 @@ def als_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank INT, reg DOUBLE, rmse DOUBLE, is_best BOOLEAN")
 
 
+def als_halving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose rank and regularisation by successive halving, measured on the ratings
+    from 2025 on after training on the earlier ones: ``rank, reg, iterations, rmse,
+    is_best``, one row per fit."""
+    ratings = read_table(spark, data_dir, "ratings").filter(F.col("timestamp") < MILLIS_FROM)
+    train = training_triples(ratings.filter(F.col("timestamp") < HOLDOUT_FROM)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = collaborative.halve_als(
+            train, training_triples(ratings.filter(F.col("timestamp") >= HOLDOUT_FROM)), seed=ALS_SEED)
+    finally:
+        train.unpersist()
+    most = max(fit[2] for fit in fits)
+    best = next(fit for fit in fits if fit[2] == most)
+    return spark.createDataFrame([(*fit, fit == best) for fit in fits],
+                                 "rank INT, reg DOUBLE, iterations INT, rmse DOUBLE, is_best BOOLEAN")
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ratings before 2025 and measure the error on the newer ones
     whose user and movie were both seen in training: ``n, rmse``."""
