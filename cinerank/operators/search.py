@@ -77,6 +77,10 @@ def scored_postings(postings: DataFrame, fields: list[str] | None = None) -> Dat
             .withColumn("bm25", F.col("idf") * F.col("tf") * (K1 + 1) / norm))
 
 
+def _movie_part():
+    return F.pmod(F.xxhash64("mid"), F.lit(TERM_PARTS)).cast("int")
+
+
 def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
                   fields: tuple[str, ...] = ("name", "descri")) -> DataFrame:
     """Relevance-ranked matches for each distinct ``query`` text.
@@ -97,8 +101,7 @@ def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
     # A common word meets every query that has it, so its postings are split by
     # movie and its queries repeated per part; sums are per movie and stay whole.
     weighted = scored_postings(postings, list(fields)).select(
-        "field", "term", "mid", "bm25",
-        F.pmod(F.xxhash64("mid"), F.lit(TERM_PARTS)).cast("int").alias("part"))
+        "field", "term", "mid", "bm25", _movie_part().alias("part"))
     q_terms = q_terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
     per_field = (q_terms.join(weighted, ["term", "part"])
                  .groupBy("bag", "field", "mid")
@@ -113,37 +116,81 @@ def allowed_edits(length):
     return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(2)
 
 
-def fuzzy_genre_search(queries: DataFrame, postings: DataFrame, n: int = 100) -> DataFrame:
-    """Typo-tolerant match of each distinct genre query against the terms of
-    the genres field.
+def _piece(length):
+    """Start and length of piece ``k`` of a term cut into ``allow + 1`` even pieces."""
+    start = F.floor(F.col("k") * length / (F.col("allow") + 1)).cast("int")
+    return start, F.floor((F.col("k") + 1) * length / (F.col("allow") + 1)).cast("int") - start
+
+
+def near_terms(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """``q, term, edits`` of every word ``q`` and every term within the edits that
+    :func:`allowed_edits` grants the word.
+
+    Of ``e + 1`` pieces of a term, ``e`` edits leave at least one whole, and move it
+    by at most ``e`` places. Words and terms therefore meet in an equi-join on such
+    pieces, and only these pairs are measured. Each side has a fixed number of pieces
+    (a word up to 75), however long the texts are."""
+    held = (terms.select("term").distinct()
+            .select("term", F.length("term").alias("tlen"), F.explode(F.array(*map(F.lit, range(3)))).alias("allow"))
+            .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("allow")))))
+    start, size = _piece(F.col("tlen"))
+    held = held.select("term", "tlen", "allow", "k", F.substring("term", start + 1, size).alias("piece"))
+    asked = (words.select("q").distinct().withColumn("qlen", F.length("q")).filter(F.col("qlen") > 0)
+             .withColumn("allow", allowed_edits(F.col("qlen")))
+             .withColumn("tlen", F.explode(F.sequence(F.col("qlen") - F.col("allow"),
+                                                      F.col("qlen") + F.col("allow"))))
+             .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("allow"))))
+             .withColumn("size", size)
+             .withColumn("at", F.explode(F.sequence(F.greatest(F.lit(0), start - F.col("allow")),
+                                                    start + F.col("allow"))))
+             .filter(F.col("at") + F.col("size") <= F.col("qlen"))
+             .select("q", "tlen", "allow", "k", F.substring("q", F.col("at") + 1, F.col("size")).alias("piece")))
+    return (asked.join(held, ["allow", "tlen", "k", "piece"]).select("q", "term", "allow").distinct()
+            .withColumn("edits", F.levenshtein("q", "term", 2))
+            .filter((F.col("edits") >= 0) & (F.col("edits") <= F.col("allow")))
+            .select("q", "term", "edits"))
+
+
+def fuzzy_search(queries: DataFrame, postings: DataFrame, n: int = 100,
+                 fields: tuple[str, ...] = ("genres",)) -> DataFrame:
+    """Typo-tolerant match of each distinct one-word query against the terms of
+    ``fields``.
 
     ``q`` is the lower-cased, untrimmed query.  A term matches within 0, 1 or
     2 edits (by the query's length); its score is
     ``1 - edits / min(len(q), len(term))`` and a movie's ``r`` is its best
-    matching term.  Candidate terms are found by an equi-join on length (a
-    term can only be within ``e`` edits if the lengths differ by at most
-    ``e``), so no query meets every term.  Each distinct ``q`` is searched
-    once.  Returns ``query, rank, mid, r``."""
-    genre_post = postings.filter(F.col("field") == "genres").select("term", "mid")
-    vocab = genre_post.select("term").distinct().withColumn("tlen", F.length("term"))
+    matching term.  Each distinct ``q`` is searched once.  Returns ``query,
+    rank, mid, r``.
+
+    All movies of a term score alike and ties go to the smaller ``mid``, so only
+    the first ``n`` movies of a term can enter a list: a common term brings no
+    more than these."""
+    held = postings.filter(F.col("field").isin(*fields)).select("term", "mid").distinct()
+    first = top_n(held, ["term"], [F.col("mid").asc()], n).select("term", "mid")
     texts = queries.select("query").distinct().withColumn("q", F.lower("query"))
-    q = (texts.select("q").distinct()
-         .withColumn("qlen", F.length("q"))
-         .withColumn("allow", allowed_edits(F.col("qlen"))))
-    by_len = q.select("q", "qlen", "allow",
-                      F.explode(F.sequence(F.col("qlen") - F.col("allow"),
-                                           F.col("qlen") + F.col("allow"))).alias("tlen"))
-    edits = F.levenshtein(F.col("q"), F.col("term"), 2)
-    matched = (by_len.join(vocab, "tlen")
-               .withColumn("edits", edits)
-               .filter((F.col("edits") >= 0) & (F.col("edits") <= F.col("allow")))
-               .withColumn("score", 1 - F.col("edits") / F.least(F.col("qlen"), F.col("tlen"))))
-    per_movie = (matched.select("q", "term", "score").join(genre_post, "term")
+    score = 1 - F.col("edits") / F.least(F.length("q"), F.length("term"))
+    per_movie = (near_terms(texts, held).select("q", "term", score.alias("score")).join(first, "term")
                  .groupBy("q", "mid").agg(F.max("score").alias("r")))
     ranked = top_n(per_movie, ["q"], desc_score("r"), n)
     return texts.join(ranked, "q").select("query", F.col("rank").cast("int"), "mid", "r")
 
 
+def spelling_suggestions(queries: DataFrame, postings: DataFrame, n: int = 3,
+                         fields: tuple[str, ...] = ("name", "descri")) -> DataFrame:
+    """The ``n`` nearest known terms for each word of the queries that no movie has
+    in ``fields``: ``word, rank, term, edits, movies``.
+
+    Fewer edits come first, then terms that more movies have, then the alphabet."""
+    held = postings.filter(F.col("field").isin(*fields)).select("term", "mid").distinct()
+    known = held.groupBy("term").agg(F.count(F.lit(1)).alias("movies"))
+    words = (queries.select(F.explode(text_tokens(F.col("query"))).alias("q")).distinct()
+             .join(known.select(F.col("term").alias("q")), "q", "left_anti"))
+    near = near_terms(words, known).join(known, "term")
+    order = [F.col("edits").asc(), F.col("movies").desc(), F.col("term").asc()]
+    return top_n(near, ["q"], order, n).select(
+        F.col("q").alias("word"), F.col("rank").cast("int"), "term", "edits", "movies")
+
+
 def more_like_this(seeds: DataFrame, postings: DataFrame, n: int = 10, max_terms: int = 25,
                    min_tf: int = 2, min_df: int = 5, min_match: float = 0.3) -> DataFrame:
     """Movies textually like each seed movie, over all indexed fields.
@@ -163,8 +210,11 @@ def more_like_this(seeds: DataFrame, postings: DataFrame, n: int = 10, max_terms
     need = (kept.groupBy("seed").agg(F.count(F.lit(1)).alias("k"))
             .select("seed", F.greatest(F.lit(1), F.floor(F.col("k") * min_match))
                     .alias("need")))
-    hits = (kept.select("seed", "field", "term")
-            .join(weighted.select("field", "term", "mid", "bm25"), ["field", "term"])
+    # A common term meets every seed that has it, so it is split by movie as in a search.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
+    hits = (kept.select("seed", "field", "term", parts.alias("part"))
+            .join(weighted.select("field", "term", "mid", "bm25", _movie_part().alias("part")),
+                  ["field", "term", "part"])
             .filter(F.col("mid") != F.col("seed"))
             .groupBy("seed", "mid").agg(F.count(F.lit(1)).alias("matched"),
                                         F.sum("bm25").alias("r"))

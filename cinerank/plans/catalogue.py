@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +111,17 @@ def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 typo-tolerant genre-term matches for every distinct genre query."""
     requests = lookups.route(read_table(spark, data_dir, "api_requests"), "genres")
-    return search.fuzzy_genre_search(requests.filter(F.col("query").isNotNull()),
+    return search.fuzzy_search(requests.filter(F.col("query").isNotNull()),
                                      movie_postings(spark, data_dir), 100)
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three near terms for every word of the search texts that no movie's name or
+    description has."""
+    requests = lookups.route(read_table(spark, data_dir, "api_requests"), "search")
+    return search.spelling_suggestions(requests, movie_postings(spark, data_dir))
+
+
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies textually like each movie asked for by a 'same' request."""
     movies = read_table(spark, data_dir, "movies")
@@ -193,6 +202,31 @@ SELECT query, CAST(rank AS INTEGER) AS rank, mid, r FROM (
   SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(r, 9) DESC, mid) AS rank
   FROM pm) WHERE rank <= 100"""
 
+# DuckDB counts edits in bytes: accented Latin letters stand as one capital or sign each.
+ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+
+
+def _one_byte(col: str) -> str:
+    return f"translate({col}, '{ACCENTED}', '{ascii_uppercase}!#$%&*')"
+
+
+SPELLING_EDITS = f"levenshtein({_one_byte('word')}, {_one_byte('term')})"
+
+SPELLING_SUGGESTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT term, mid FROM ({SEARCH_INDEX_SQL}) WHERE field IN ('name', 'descri')),
+v AS (SELECT term, count(*) AS movies FROM p GROUP BY term),
+w AS (SELECT DISTINCT unnest(list_transform(regexp_extract_all(query, '[\\p{{L}}\\p{{N}}]+'),
+                                            lambda x: lower(x))) AS word
+      FROM api_requests WHERE route = 'search'),
+m AS (SELECT word, term, CAST({SPELLING_EDITS} AS INTEGER) AS edits, movies
+      FROM w, v WHERE word NOT IN (SELECT term FROM v)
+      AND {SPELLING_EDITS} <= CASE WHEN length(word) <= 2 THEN 0
+                                          WHEN length(word) <= 5 THEN 1 ELSE 2 END)
+SELECT word, CAST(rank AS INTEGER) AS rank, term, edits, movies FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY edits, movies DESC, term) AS rank FROM m)
+WHERE rank <= 3"""
+
+
 def more_like_this_sql(seeds_sql: str, cut: int | None = 10) -> str:
     """Ranked more-like-this hits ``seed, rank, mid, r`` for the seeds the
     given SQL selects (one column ``seed``); ``cut=None`` keeps every rank."""

@@ -9,6 +9,7 @@ CASES = [
     (cat.search_index, cat.SEARCH_INDEX_SQL),
     (cat.search_movies, cat.SEARCH_MOVIES_SQL),
     (cat.fuzzy_genre_search, cat.FUZZY_GENRE_SEARCH_SQL),
+    (cat.spelling_suggestions, cat.SPELLING_SUGGESTIONS_SQL),
     (cat.more_like_this, cat.MORE_LIKE_THIS_SQL),
 ]
 
