@@ -123,6 +123,37 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "ids_crc32"))
 
 
+def look_up_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """Single tokens from the files: ``doc_id, place, token_id`` for each distinct
+    ``doc_id, place`` of ``wanted``, where ``place`` counts from 0 in its document.
+
+    Only segments that hold a wanted token are opened, and only these tokens are put
+    together. Places outside a document, unknown documents and nulls give no row;
+    each of several documents with the same id gives one."""
+    segments = spark.read.parquet(path)
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.slice("ends", F.lit(1), F.size("ends") - 1))
+    held = (segments.select("part", "segment", "doc_ids", starts.alias("starts"), "ends")
+            .select("part", "segment", F.inline(F.arrays_zip("doc_ids", "starts", "ends"))))
+    at = F.col("starts") + F.col("place")
+    found = (wanted.select(F.col("doc_id").alias("doc_ids"), F.col("place").cast("long").alias("place"))
+             .distinct().join(held, "doc_ids")
+             .filter((F.col("place") >= 0) & (at < F.col("ends")))
+             # Tokens are asked for in stretches of a segment, so that no list grows without bound.
+             .groupBy("part", "segment", F.shiftright(at, 16).alias("stretch"))
+             .agg(F.collect_list(F.struct("doc_ids", "place", at.alias("at"))).alias("tokens")))
+
+    def columns(doc_ids, places, ats, *levels) -> list:
+        ids = [read_tokens(list(zip(*(level[row].as_py() for level in levels))), np.array(ats[row].as_py()))
+               for row in range(len(ats))]
+        return [doc_ids.flatten(), places.flatten(), np.concatenate(ids).astype(np.int64)]
+
+    opened = found.join(segments.select("part", "segment", "chunks", "bitmaps", "directories"),
+                        ["part", "segment"])
+    return map_columns(opened.select("tokens.doc_ids", "tokens.place", "tokens.at", "chunks", "bitmaps",
+                                     "directories"), columns,
+                       {"doc_id": "long", "place": "long", "token_id": "long"})
+
+
 def crcs(levels: list, ends: list[int]) -> list[int]:
     """Checksums of all documents of a segment, read in slices of whole documents."""
     found, first = [], 0

@@ -89,6 +89,18 @@ def test_token_files_read_back(spark, docs, texts, nothing, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_single_tokens_are_read_from_the_files(spark, docs, texts, scratch):
+    token_files.write_token_files(docs, WordEncoder(os.path.join(FOLDER, "word_bpe_49k.json")), 2,
+                                  f"{scratch}/tokens")
+    expected = {i: [*ids, 2] for i, ids in library_ids("word_bpe_49k.json", texts).items()}
+    inside = [(i, place) for i, ids in expected.items() for place in {0, len(ids) // 2, len(ids) - 1}]
+    outside = [(0, -1), (3, len(expected[3])), (-7, 0), (None, 0), (1, None), inside[0]]
+    wanted = spark.createDataFrame(inside + outside, "doc_id long, place long")
+    rows = token_files.look_up_tokens(spark, f"{scratch}/tokens", wanted).collect()
+    assert sorted(map(tuple, rows)) == sorted((i, place, expected[i][place]) for i, place in inside)
+    assert token_files.look_up_tokens(spark, f"{scratch}/tokens", wanted.limit(0)).count() == 0
+
+
 def test_any_token_of_a_segment_can_be_read():
     ids = np.random.default_rng(3).choice([1, 255, 256, 40_000, 70_000, 1 << 31], 5000).astype(np.uint32)
     levels = token_files.to_levels(ids)
