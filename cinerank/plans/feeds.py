@@ -270,7 +270,7 @@ def search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 'genres' request, the movies whose genre terms match the typed
     word within a few typos, with their mean rating."""
-    return _query_feed(spark, data_dir, "genres", search.fuzzy_genre_search)
+    return _query_feed(spark, data_dir, "genres", search.fuzzy_search)
 
 
 def _query_feed_sql(list_sql: str, route: str) -> str:
