@@ -9,16 +9,22 @@ queries (or seed movies) in one plan.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.lists import desc_score, top_n
+from cinerank.operators.lists import ROUND_DIGITS, desc_score, top_n
+from cinerank.session import materialise
 
 SEARCH_FIELDS = ["name", "descri", "genres", "actors", "directors", "tags"]
 K1 = 1.2
 B = 0.75
-#: Parts into which the postings of every term are split by movie.
-TERM_PARTS = 16
+#: About how many movies, and at most how many queries, are scored in one task.
+MOVIE_BLOCK, QUERY_BLOCK = 1 << 17, 1 << 15
 
 
 def text_tokens(text):
@@ -77,8 +83,81 @@ def scored_postings(postings: DataFrame, fields: list[str] | None = None) -> Dat
             .withColumn("bm25", F.col("idf") * F.col("tf") * (K1 + 1) / norm))
 
 
-def _movie_part():
-    return F.pmod(F.xxhash64("mid"), F.lit(TERM_PARTS)).cast("int")
+def _best_in_block(held: pa.Table, asked: pa.Table, n: int) -> pa.Table:
+    """The best ``n`` movies of one block for each query of another: see :func:`best_matches`."""
+    lists, bags = held["mids"].combine_chunks(), asked["terms"].combine_chunks()
+    starts, ends = lists.offsets.to_numpy()[:-1], lists.offsets.to_numpy()[1:]
+    ids, docs = np.unique(lists.values.to_numpy(), return_inverse=True)
+    parts = held["parts"].combine_chunks().values.to_numpy()
+    wanted = bags.values
+    row = pc.fill_null(pc.index_in(wanted.field("key"), value_set=held["key"]), -1).to_numpy()
+    lane, weight = wanted.field("lane").to_numpy(), wanted.field("weight").to_numpy()
+    edges, need = bags.offsets.to_numpy(), asked["need"].to_numpy()
+    skip = pc.fill_null(pc.index_in(asked["skip"], value_set=pa.array(ids)), -1).to_numpy()
+    score, matched = np.zeros((lane.max() + 1, len(ids))), np.zeros(len(ids), np.int32)
+    queries, found, scores = [], [], []
+    for q in range(asked.num_rows):
+        score[:], matched[:] = 0, 0
+        for i in range(edges[q], edges[q + 1]):
+            if row[i] >= 0:
+                span = slice(starts[row[i]], ends[row[i]])
+                score[lane[i]][docs[span]] += weight[i] * parts[span]
+                if need[q] > 1:
+                    matched[docs[span]] += 1
+        r = score.max(axis=0) if len(score) > 1 else score[0]
+        if skip[q] >= 0:
+            r[skip[q]] = 0
+        hits = np.flatnonzero((r > 0) & (matched >= need[q]) if need[q] > 1 else r)
+        r = r[hits]
+        if len(hits) > n:  # scores are compared after rounding, so near ones stay
+            near = r >= np.partition(r, len(r) - n)[len(r) - n] - 10.0 ** (1 - ROUND_DIGITS)
+            hits, r = hits[near], r[near]
+        first = np.lexsort((hits, -np.round(r, ROUND_DIGITS)))[:n]
+        queries.append(np.full(len(first), q))
+        found.append(ids[hits[first]])
+        scores.append(r[first])
+    return pa.table({"q": asked["q"].take(pa.array(np.concatenate(queries))),
+                     "mid": np.concatenate(found), "r": np.concatenate(scores)})
+
+
+def best_matches(asked: DataFrame, weighted: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best movies for every query ``q``: ``q, rank, mid, r``.
+
+    ``asked`` has a row for each term of a query: ``q, lane, field, term, weight, need,
+    skip``. A movie that has at least ``need`` of them, other than ``skip``, scores the
+    sum of ``weight * bm25`` in its best lane.
+
+    Common words match a large share of all movies, so the matches are never written
+    out: blocks of queries meet blocks of movies, each pair is scored in one task, and
+    only the best ``n`` movies of each query leave it."""
+    asked = materialise(asked.withColumn("key", F.concat_ws(":", "field", "term")), "asked")
+    queries = asked.select("q").distinct().count()
+    movies = weighted.agg(F.approx_count_distinct("mid")).first()[0]
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    query_blocks = max(1, math.ceil(queries / min(QUERY_BLOCK, max(256, queries // (2 * cores)))))
+    movie_blocks = max(1, math.ceil(movies / MOVIE_BLOCK))
+    block = F.pmod(F.xxhash64("q"), F.lit(query_blocks)).alias("qb")
+    keyed = weighted.select(F.concat_ws(":", "field", "term").alias("key"), "mid", "bm25",
+                            F.pmod(F.xxhash64("mid"), F.lit(movie_blocks)).alias("mb"))
+    held = (keyed.join(asked.select("key").distinct(), "key", "left_semi").groupBy("key", "mb")
+            .agg(F.collect_list("mid").alias("mids"), F.collect_list("bm25").alias("parts"))
+            .join(asked.select(block, "key").distinct(), "key"))
+    bags = (asked.groupBy("q").agg(F.collect_list(F.struct("key", "lane", "weight")).alias("terms"),
+                                   F.first("need").alias("need"), F.first("skip").alias("skip"))
+            .select("q", block, F.explode(F.array(*[F.lit(b).cast("long") for b in range(movie_blocks)])).alias("mb"),
+                    "terms", "need", "skip"))
+
+    def score(held: pa.Table, asked: pa.Table) -> pa.Table:
+        if not held.num_rows or not asked.num_rows:
+            return pa.table({"q": pa.array([], pa.string()), "mid": pa.array([], pa.int64()),
+                             "r": pa.array([], pa.float64())})
+        return _best_in_block(held, asked, n)
+
+    tasks = 2 * query_blocks * movie_blocks
+    best = (held.repartition(tasks, "qb", "mb").groupBy("qb", "mb")
+            .cogroup(bags.repartition(tasks, "qb", "mb").groupBy("qb", "mb"))
+            .applyInArrow(score, "q string, mid long, r double"))
+    return top_n(best, ["q"], desc_score("r"), n)
 
 
 def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
@@ -93,22 +172,15 @@ def search_movies(queries: DataFrame, postings: DataFrame, n: int = 100,
     tokens; each distinct bag of tokens is searched once and the result is
     shared by all its texts."""
     texts = (queries.select("query").distinct()
-             .withColumn("bag", F.array_sort(text_tokens(F.col("query"))))
-             .filter(F.size("bag") > 0))
-    q_terms = (texts.select("bag").distinct()
-               .select("bag", F.explode("bag").alias("term"))
-               .groupBy("bag", "term").agg(F.count(F.lit(1)).alias("qtf")))
-    # A common word meets every query that has it, so its postings are split by
-    # movie and its queries repeated per part; sums are per movie and stay whole.
-    weighted = scored_postings(postings, list(fields)).select(
-        "field", "term", "mid", "bm25", _movie_part().alias("part"))
-    q_terms = q_terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
-    per_field = (q_terms.join(weighted, ["term", "part"])
-                 .groupBy("bag", "field", "mid")
-                 .agg(F.sum(F.col("bm25") * F.col("qtf")).alias("s")))
-    best = per_field.groupBy("bag", "mid").agg(F.max("s").alias("r"))
-    ranked = top_n(best, ["bag"], desc_score("r"), n)
-    return texts.join(ranked, "bag").select("query", F.col("rank").cast("int"), "mid", "r")
+             .withColumn("q", F.array_join(F.array_sort(text_tokens(F.col("query"))), " "))
+             .filter(F.col("q") != ""))
+    lanes = F.posexplode(F.array(*map(F.lit, fields))).alias("lane", "field")
+    asked = (texts.select("q").distinct().select("q", F.explode(F.split("q", " ")).alias("term"))
+             .groupBy("q", "term").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+             .select("q", lanes, "term", "weight", F.lit(1).alias("need"),
+                     F.lit(None).cast("long").alias("skip")))
+    ranked = best_matches(asked, scored_postings(postings, list(fields)), n)
+    return texts.join(ranked, "q").select("query", F.col("rank").cast("int"), "mid", "r")
 
 
 def allowed_edits(length):
@@ -210,18 +282,11 @@ def more_like_this(seeds: DataFrame, postings: DataFrame, n: int = 10, max_terms
     need = (kept.groupBy("seed").agg(F.count(F.lit(1)).alias("k"))
             .select("seed", F.greatest(F.lit(1), F.floor(F.col("k") * min_match))
                     .alias("need")))
-    # A common term meets every seed that has it, so it is split by movie as in a search.
-    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
-    hits = (kept.select("seed", "field", "term", parts.alias("part"))
-            .join(weighted.select("field", "term", "mid", "bm25", _movie_part().alias("part")),
-                  ["field", "term", "part"])
-            .filter(F.col("mid") != F.col("seed"))
-            .groupBy("seed", "mid").agg(F.count(F.lit(1)).alias("matched"),
-                                        F.sum("bm25").alias("r"))
-            .join(need, "seed")
-            .filter(F.col("matched") >= F.col("need")))
-    return top_n(hits, ["seed"], desc_score("r"), n).select(
-        "seed", F.col("rank").cast("int"), "mid", "r")
+    asked = kept.join(need, "seed").select(
+        F.col("seed").cast("string").alias("q"), F.lit(0).alias("lane"), "field", "term",
+        F.lit(1.0).alias("weight"), F.col("need").cast("int"), F.col("seed").alias("skip"))
+    return best_matches(asked, weighted, n).select(
+        F.col("q").cast("long").alias("seed"), F.col("rank").cast("int"), "mid", "r")
 
 
 def refresh_postings(postings: DataFrame, touched_docs: DataFrame,
