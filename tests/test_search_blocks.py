@@ -41,3 +41,20 @@ def test_search_matches_scoring_every_pair(spark, postings):
         best = {m: max(fields["name", m], fields["descri", m]) for m in range(40)}
         expect[text] = _first({m: r for m, r in best.items() if r > 0}, 4)
     assert _lists(got.collect(), "query") == {t: mids for t, mids in expect.items() if mids}
+
+
+def test_movies_like_a_seed_match_scoring_every_pair(spark, postings):
+    seeds = [5, 8, 11, 99]
+    got = search.more_like_this(spark.createDataFrame([(s,) for s in seeds], "seed long"), postings, 4)
+    weighted = search.scored_postings(postings).collect()
+    expect = {}
+    for seed in seeds:
+        kept = {(p.field, p.term) for p in weighted if p.mid == seed and p.tf >= 2 and p.df >= 5}
+        scores, matched = defaultdict(float), defaultdict(int)
+        for p in weighted:
+            if (p.field, p.term) in kept and p.mid != seed:
+                scores[p.mid] += p.bm25
+                matched[p.mid] += 1
+        need = max(1, int(len(kept) * 0.3))
+        expect[seed] = _first({m: r for m, r in scores.items() if matched[m] >= need}, 4)
+    assert _lists(got.collect(), "seed") == {s: mids for s, mids in expect.items() if mids}
