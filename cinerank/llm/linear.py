@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ BUCKETS = 1 << 20
 PREFIX = 4
 LETTERS = re.compile(r"[^\W\d_]+")
 SIGNS = re.compile(r"[^\w\s]")
+#: Bytes of text that a task scores at once, and words whose columns a worker remembers.
+PART, WORDS = 4 << 20, 200_000
 
 
-@lru_cache(maxsize=200_000)
 def word_features(word: str) -> tuple[int, ...]:
     parts = LETTERS.findall(word.lower())
     names = {f"w {part}" for part in parts} | {f"p {part[:PREFIX]}" for part in parts
@@ -50,12 +51,13 @@ def sample_features(docs: DataFrame, targets: DataFrame) -> DataFrame:
     the driver, where the model is fitted."""
     def columns(doc_id: pa.Array, text: pa.Array) -> list:
         codes, words, pieces = split_words(text)
-        found = [np.fromiter({f for code in set(part.tolist()) for f in word_features(words[code])}, "<u4")
+        held = list(map(word_features, words))
+        found = [np.fromiter({f for code in set(part.tolist()) for f in held[code]}, "<u4")
                  for part in np.split(codes, np.cumsum(pieces)[:-1])]
         return [doc_id, binaries(np.concatenate(found), np.array([len(f) for f in found]))]
 
     picked = id_and_text(docs).join(F.broadcast(targets.select("doc_id")), "doc_id", "left_semi")
-    features = map_columns(picked, columns, {"doc_id": "long", "features": "binary"})
+    features = map_columns(picked, columns, {"doc_id": "long", "features": "binary"}, PART)
     return features.join(F.broadcast(targets), "doc_id")
 
 
@@ -100,7 +102,7 @@ class Presence:
 
     def columns_of(self, words: list[str]) -> list[tuple[int, ...]]:
         """Columns that each word switches on; remembered in the worker."""
-        if len(self.known) > 1_000_000:
+        if len(self.known) > WORDS:
             self.known = {}
         for word in words:
             if word not in self.known:
@@ -117,12 +119,15 @@ class Presence:
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         codes, words, pieces = split_words(texts)
         columns = self.columns_of(words)
-        telling = np.fromiter(map(bool, columns), bool, len(columns))
+        size = np.fromiter(map(len, columns), np.int64, len(columns))
+        flat = np.fromiter(chain.from_iterable(columns), np.int64, size.sum())
         x = np.zeros((len(texts), len(self.column)), np.float32)
-        at = np.flatnonzero(telling[codes])
-        rows = np.repeat(np.arange(len(texts)), pieces)[at]
-        for row, code in set(zip(rows.tolist(), codes[at].tolist())):
-            x[row, list(columns[code])] = 1
+        at = np.flatnonzero(size[codes])
+        rows, codes = np.repeat(np.arange(len(texts)), pieces)[at], codes[at]
+        # A word's columns stand in a row in ``flat``; each occurrence switches on all of them.
+        more = size[codes]
+        first = (np.cumsum(size) - size)[codes] - (np.cumsum(more) - more)
+        x[np.repeat(rows, more), flat[np.repeat(first, more) + np.arange(more.sum())]] = 1
         return x
 
 

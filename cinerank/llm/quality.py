@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.linear import (Presence, logistic, probability, sample_features,
+from cinerank.llm.linear import (PART, Presence, logistic, probability, sample_features,
                                  telling_features)
 from cinerank.llm.texts import id_and_text, map_columns
 from cinerank.session import materialise
@@ -86,7 +86,7 @@ def quality_scores(docs: DataFrame, sample: int = 10_000, most: int = 400,
     def vote(doc_id: pa.Array, text: pa.Array) -> list:
         return [doc_id, [" ".join(map(str, votes(t))) for t in text.to_pylist()]]
 
-    voted = materialise(map_columns(id_and_text(docs), vote, {"doc_id": "long", "votes": "string"}),
+    voted = materialise(map_columns(id_and_text(docs), vote, {"doc_id": "long", "votes": "string"}, PART),
                         "quality_votes")
     patterns = voted.groupBy("votes").count().collect()  # at most three votes per labeller
     good = estimate_accuracies(
@@ -112,4 +112,4 @@ def quality_scores(docs: DataFrame, sample: int = 10_000, most: int = 400,
                 (score >= threshold) & filled]
 
     return map_columns(id_and_text(docs), columns, {
-        "doc_id": "long", "vote_probability": "double", "score": "double", "kept": "boolean"})
+        "doc_id": "long", "vote_probability": "double", "score": "double", "kept": "boolean"}, PART)

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.linear import (Presence, logistic, probability, sample_features,
+from cinerank.llm.linear import (PART, Presence, logistic, probability, sample_features,
                                  telling_features)
-from cinerank.llm.texts import id_and_text, map_columns
+from cinerank.llm.texts import id_and_text, map_columns, slices
 
 #: Label columns in the order in which they are predicted; the last one decides.
 CATEGORIES = ["quality", "toxic"]
@@ -78,7 +78,7 @@ def toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame
 
     return map_columns(id_and_text(docs), columns, {
         "doc_id": "long", **{f"{c}_probability": "double" for c in chain.categories},
-        "is_toxic": "boolean"})
+        "is_toxic": "boolean"}, PART)
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
@@ -87,8 +87,7 @@ def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFra
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                text = batch.column(batch.schema.get_field_index("text"))
-                yield batch.filter(pa.array(shared.value.predict(text)[:, -1] <= threshold))
+            for part in slices(batch, PART) if batch.num_rows else []:
+                yield part.filter(pa.array(shared.value.predict(part.column("text"))[:, -1] <= threshold))
 
     return docs.mapInArrow(run, docs.schema)

@@ -6,9 +6,11 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import zstandard
@@ -293,6 +295,21 @@ def test_repeated_windows_count_each_word_once():
     assert rules.repeated_words(words) == 12 and rules.repeated_words(words[:6]) == 0
 
 
+def test_presence_of_frequent_words_takes_little_memory():
+    texts = pa.array([prose(seed, 400) for seed in range(1000)] + [None, "", "unknown"])
+    chosen = np.unique(np.concatenate([linear.word_features(f"{word}{n}") for word in WORDS for n in range(99)]))
+    presence = linear.Presence(chosen)
+    presence.of_texts(texts[:10])
+    tracemalloc.start()
+    x = presence.of_texts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for row in (0, 500, 1000, 1001, 1002):
+        held = {f for word in (texts[row].as_py() or "").split() for f in linear.word_features(word)}
+        assert x[row].tolist() == [float(f in held) for f in chosen.tolist()]
+    assert peak < 32e6, "about 80 bytes for each of 400,000 words"
+
+
 def test_toxicity_chain_learns_held_out_documents(spark):
     # Made-up abuse: two invented words, one of which also marks poor texts.
     rows, labels = [], []
