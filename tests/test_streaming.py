@@ -255,3 +255,14 @@ def test_users_of_one_trigger_movie_get_their_own_lists(spark):
     rows = realtime.unseen_neighbours(triggers, sims, rated).orderBy("uid", "rank").collect()
     got = {uid: [r.mid for r in rows if r.uid == uid] for uid in {r.uid for r in rows}}
     assert got == expected  # user 1 has rated the only neighbour of movie 1
+
+
+def test_neighbours_rank_the_edges_once(spark):
+    from cinerank.operators.realtime import unseen_neighbours
+    triggers = spark.createDataFrame([(1, 10)], "uid long, mid long")
+    sims = spark.createDataFrame([(10, 11, 0.9), (10, 12, 0.8)], "mid long, rid long, r double")
+    rated = spark.createDataFrame([(1, 11)], "uid long, mid long")
+    found = unseen_neighbours(triggers, sims, rated)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("row_number() windowspecdefinition") == 2, "the edges, and each user's list"
+    assert [(r.mid, r.rank) for r in found.collect()] == [(12, 1)]
