@@ -66,6 +66,24 @@ def test_train_als_factors_invariants(spark, tiny):
     assert again.exceptAll(factors).count() == 0
 
 
+def test_training_takes_ids_beyond_32_bits(spark):
+    rows = [(u, m, (u * m % 10 + 1) / 2) for u in range(30) for m in range(20) if (u + m) % 3]
+    small = spark.createDataFrame(rows, "uid long, mid long, score double").cache()
+    far = {"uid": 5_000_000_000, "mid": -7_000_000_000}
+    large = small.select(*[(F.col(c) + by).alias(c) for c, by in far.items()], "score").cache()
+
+    def factors(model, uid, mid):
+        return {(r.side, r.id - (uid if r.side == "user" else mid)): r.features
+                for r in collaborative.model_factors(model).collect()}
+
+    models_ = [collaborative.train_als(r, rank=3, blocks=2) for r in (small, large)]
+    want, got = factors(models_[0], 0, 0), factors(models_[1], **far)
+    assert got.keys() == want.keys() and len(want) == 50
+    for key, features in want.items():
+        assert got[key] == pytest.approx(features, abs=1e-4)
+    assert [m.transform(large).count() for m in models_] == [0, len(rows)]
+
+
 def test_offline_recs_job_invariants(spark, tiny, scratch):
     out = scratch + "/offline"
     recs = models.offline_recs_job(spark, tiny, out_dir=out).cache()
