@@ -81,6 +81,9 @@ def test_training_takes_ids_beyond_32_bits(spark):
     assert got.keys() == want.keys() and len(want) == 50
     for key, features in want.items():
         assert got[key] == pytest.approx(features, abs=1e-4)
+    errors = [collaborative.tune_als(r, ranks=[3], regs=[0.1], blocks=2, validation=v)[0][2]
+              for r, v in ((small, small), (large, large.unionByName(small)))]
+    assert errors[0] == pytest.approx(errors[1], abs=1e-4)
     assert [m.transform(large).count() for m in models_] == [0, len(rows)]
 
 
