@@ -29,7 +29,7 @@ from cinerank.llm.texts import binaries, id_and_text, map_columns
 from cinerank.session import materialise
 
 #: Bytes of text in a shard, documents in a block, and queries that travel at once.
-SHARD, QUERIES = 8 << 20, 10_000
+SHARD, QUERIES = 4 << 20, 10_000
 SPAN = 256
 #: Stands for a missing document id, which comes last.
 NO_ID = np.iinfo(np.int64).max
@@ -94,6 +94,14 @@ def build_index(docs: DataFrame) -> DataFrame:
                        INDEX, SHARD)
 
 
+def write_index(docs: DataFrame) -> DataFrame:
+    """:func:`build_index`, written with one shard in each row group.
+
+    Parquet buffers and reads whole row groups, and by default looks at their size
+    only after 100 rows: so many shards would be held at once."""
+    return materialise(build_index(docs), "word_index", **{"parquet.block.row.count.limit": "1"})
+
+
 def part(count: np.ndarray, damping: np.ndarray) -> np.ndarray:
     """What ``count`` occurrences add to a score, before the weight of the term."""
     return 1_000_000_000 * count // (1000 * count + 8 * damping)
@@ -230,7 +238,7 @@ def search(index: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents for every item (``item_id``, ``text``):
     ``item_id, rank, doc_id, score``.
 
-    ``index`` comes from :func:`build_index`, written.  Rare terms weigh more, and
+    ``index`` comes from :func:`write_index`.  Rare terms weigh more, and
     repeated ones add less and less, the less the longer a document is.  Equal
     scores go by ascending ``doc_id``, a missing one last.  Items without a term
     that occurs have no rows; rows with the same ``item_id`` are one query.

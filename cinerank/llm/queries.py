@@ -119,5 +119,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each item of the ``benchmark`` table best."""
-    index = materialise(lexical_search.build_index(read_documents(spark, folder)), "word_index")
+    index = lexical_search.write_index(read_documents(spark, folder))
     return lexical_search.search(index, read_benchmark(spark, folder))

@@ -5,8 +5,10 @@ import collections
 import heapq
 import math
 import re
+import urllib.parse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cinerank.llm import contamination, conversations, lexical_search
@@ -100,6 +102,14 @@ def test_ranked_search_matches_scoring_every_document(corpus, items, monkeypatch
     assert {tuple(row) for row in got} == expected and len(got) == len(expected)
 
 
+def test_index_is_read_shard_by_shard(corpus, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD", 2000)
+    files = [pq.ParquetFile(urllib.parse.urlparse(file).path).metadata
+             for file in lexical_search.write_index(corpus.coalesce(1)).inputFiles()]
+    assert sum(file.num_rows for file in files) > 1
+    assert {file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)} == {1}
+
+
 def cheapest(turns: list) -> tuple:
     """Cost, edits and turns of the best repair, by trying paths in order."""
     follows, full, seen = {"": "su", "s": "u", "u": "a", "a": "u"}, {"u": "user", "a": "assistant"}, []
