@@ -87,8 +87,11 @@ def least_overlap(size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarr
 
 def column_blocks(docs: DataFrame, n: int, blocks: int) -> DataFrame:
     """The incidence matrix in blocks of columns: rows of ``column`` with the
-    ``keys`` and ``sizes`` of sets, how many n-grams each has in the block
-    (``counts``), and these (``grams``)."""
+    ``keys`` of sets, how many n-grams each has in the block (``counts``), and
+    these (``grams``).
+
+    In a large corpus most cells hold one n-gram of a set, so what stands beside
+    it is kept short: a count is one byte, and more n-grams take several cells."""
     def columns(_: pa.Array, text: pa.Array) -> list:
         grams, size = shingle_sets(text, n)
         keys, kept = np.unique(set_keys(grams, size), return_index=True)
@@ -98,21 +101,20 @@ def column_blocks(docs: DataFrame, n: int, blocks: int) -> DataFrame:
         block = (grams % np.uint64(blocks)).astype(np.int64)
         order = np.lexsort((row, block))
         grams, row, block = grams[order], row[order], block[order]
-        start = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(row, prepend=-1))
-        counts = np.diff(start, append=len(row)).astype("<u4")
+        run = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(row, prepend=-1))
+        inside = np.arange(len(row)) - np.repeat(run, np.diff(run, append=len(row)))
+        start = np.flatnonzero(inside % 255 == 0)
+        counts = np.diff(start, append=len(row)).astype(np.uint8)
         all_keys = np.empty(len(size), np.int64)
         all_keys[kept] = keys
         first = np.flatnonzero(np.diff(block[start], prepend=-1))
         cells = np.diff(first, append=len(start))
-        size_of = row[start]
-        return [block[start[first]], binaries(all_keys[size_of], cells),
-                binaries(size[size_of].astype("<u4"), cells), binaries(counts, cells),
-                binaries(grams, np.add.reduceat(counts, first).astype(np.int64)
+        return [block[start[first]], binaries(all_keys[row[start]], cells), binaries(counts, cells),
+                binaries(grams, np.add.reduceat(counts, first, dtype=np.int64)
                          if len(first) else cells)]
 
     return map_columns(id_and_text(docs), columns, {
-        "column": "long", "keys": "binary", "sizes": "binary", "counts": "binary",
-        "grams": "binary"}, SLICE)
+        "column": "long", "keys": "binary", "counts": "binary", "grams": "binary"}, SLICE)
 
 
 def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -123,8 +125,7 @@ def shared_grams(blocks: int):
     """For a block of columns: the n-grams that several sets hold, dealt out to
     blocks of sets, with the number of sets that hold each."""
     def run(table: pa.Table) -> pa.Table:
-        keys, sizes, counts = (joined(table[c], k) for c, k in
-                               (("keys", "<i8"), ("sizes", "<u4"), ("counts", "<u4")))
+        keys, counts = joined(table["keys"], "<i8"), joined(table["counts"], np.uint8)
         grams, row = joined(table["grams"], "<u8"), np.repeat(np.arange(len(keys)), counts)
         order = np.lexsort((keys[row], grams))
         grams, row = grams[order], row[order]
@@ -141,22 +142,25 @@ def shared_grams(blocks: int):
         cells = np.diff(first, append=len(order))
         return pa.table({
             "block": block[order][first], "keys": binaries(keys[row[order]], cells),
-            "sizes": binaries(sizes[row[order]], cells), "grams": binaries(grams[order], cells),
+            "grams": binaries(grams[order], cells),
             "held": binaries(held[order].astype("<u4"), cells)})
     return run
 
 
 def able_rows(percent: int):
-    """For a block of sets: those that may have a partner, with their shared
-    n-grams and the rare ones of which any partner must hold one."""
-    def run(table: pa.Table) -> pa.Table:
-        keys, sizes, grams, held = (joined(table[c], k) for c, k in (
-            ("keys", "<i8"), ("sizes", "<u4"), ("grams", "<u8"), ("held", "<u4")))
+    """For a block of sets with their sizes: those that may have a partner, with
+    their shared n-grams and the rare ones of which any partner must hold one."""
+    def run(table: pa.Table, sizes: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({"key": pa.array([], pa.int64()), "size": pa.array([], pa.int64()),
+                             "grams": pa.array([], pa.binary()), "rare": pa.array([], pa.list_(pa.int64()))})
+        keys, grams, held = (joined(table[c], k) for c, k in (
+            ("keys", "<i8"), ("grams", "<u8"), ("held", "<u4")))
         order = np.lexsort((grams, held, keys))
-        keys, sizes, grams = keys[order], sizes[order].astype(np.int64), grams[order]
+        keys, grams = keys[order], grams[order]
         start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
         count = np.diff(start, append=len(keys))
-        size = sizes[start]
+        size = sizes["size"].take(pc.index_in(pa.array(keys[start]), value_set=sizes["key"])).to_numpy()
         # Of the rarest n-grams, so many may be missing in a partner, and no more.
         rare = size + (-percent * size) // 100 + 1 - (size - count)
         able = rare > 0
@@ -227,8 +231,10 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     blocks = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // COLUMNS
     shared = (column_blocks(docs, n, blocks).groupBy("column")
               .applyInArrow(shared_grams(blocks),
-                            "block long, keys binary, sizes binary, grams binary, held binary"))
-    able = materialise(shared.groupBy("block").applyInArrow(
+                            "block long, keys binary, grams binary, held binary"))
+    sizes = rows.filter("n_shingles > 0").groupBy("key").agg(F.max("n_shingles").alias("size"))
+    able = materialise(shared.groupBy("block").cogroup(
+        sizes.withColumn("block", F.pmod("key", F.lit(blocks))).groupBy("block")).applyInArrow(
         able_rows(percent), "key long, size long, grams binary, rare array<long>"), "able_sets")
 
     # Sets that share a rare n-gram, directly or through others, form a family.

@@ -201,6 +201,17 @@ def test_near_copies_match_brute_force(spark, monkeypatch, rows_in_block):
     assert near_copies.near_copies(frame.limit(0)).count() == 0
 
 
+def test_near_copies_ship_little_beside_the_shingles(spark):
+    frame = spark.createDataFrame([(1, LONG), (2, LONG + " end"), (3, prose(3, 900))], "doc_id long, text string")
+    cells = near_copies.column_blocks(frame, 4, 100_000).toPandas()  # about one shingle of a set in each
+    sent = sum(cells[name].map(len).sum() for name in ("keys", "counts", "grams"))
+    assert set(cells) == {"column", "keys", "counts", "grams"} and sent <= 17 * cells["grams"].map(len).sum() / 8
+    one = near_copies.column_blocks(frame, 4, 1).toPandas()  # thousands of a set in one column
+    assert sum(sum(counts) for counts in one["counts"]) == one["grams"].map(len).sum() / 8
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(frame).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def test_surrogates_hide_and_keep_apart(spark):
     # Made-up persons, numbers and secrets.
     rows = [(1, "Mr. John Smith wrote to Mrs. Anna Smith, jo.s@mail.example.org or JO.S@mail.example.org."),
