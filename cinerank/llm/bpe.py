@@ -132,9 +132,9 @@ class Encoder:
     """
 
     #: Texts are encoded in slices of about this many bytes.
-    SLICE = 8 << 20
+    SLICE = 4 << 20
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 400_000):
         self.table, self.limit = MergeTable(path), limit
         self.forget()
 

@@ -27,7 +27,7 @@ def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
         ids, size = shared.value.encode(text)
         return [doc_id, binaries(ids, size)]
 
-    return map_columns(id_and_text(docs), columns, {"doc_id": "long", "ids": "binary"})
+    return map_columns(id_and_text(docs), columns, {"doc_id": "long", "ids": "binary"}, encoder.SLICE)
 
 
 def decode_all(encoder: ByteEncoder, ids: np.ndarray, size: np.ndarray) -> pa.Array:

@@ -212,6 +212,14 @@ def test_near_copies_ship_little_beside_the_shingles(spark):
     assert got == {1: 1, 2: 1, 3: 3}
 
 
+def test_encoder_forgets_words_before_they_fill_a_worker():
+    encoder = WordEncoder(os.path.join(FOLDER, "word_bpe_49k.json"))
+    for first in "abc":
+        encoder.encode(pa.array([" ".join(first + chr(0x4E00 + i // 500) + chr(0x4E00 + i % 500)
+                                          for i in range(210_000))]))
+    assert len(encoder.slots) <= 420_000
+
+
 def test_surrogates_hide_and_keep_apart(spark):
     # Made-up persons, numbers and secrets.
     rows = [(1, "Mr. John Smith wrote to Mrs. Anna Smith, jo.s@mail.example.org or JO.S@mail.example.org."),
