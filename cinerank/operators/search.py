@@ -24,7 +24,19 @@ SEARCH_FIELDS = ["name", "descri", "genres", "actors", "directors", "tags"]
 K1 = 1.2
 B = 0.75
 #: About how many movies, and at most how many queries, are scored in one task.
-MOVIE_BLOCK, QUERY_BLOCK = 1 << 17, 1 << 15
+MOVIE_BLOCK, QUERY_BLOCK = 1 << 17, 1 << 17
+
+
+def block_counts(queries: int, terms: int, movies: int, postings: int, n: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks queries and movies are cut, for about two tasks a core.
+
+    Postings travel once for each block of queries; the ``terms`` of the queries, and
+    their best ``n`` movies, once for each block of movies. Both shares are kept even,
+    so that neither is copied once for every core."""
+    pairs = max(1, min(2 * cores, queries // 256))
+    even = math.sqrt(pairs * postings / max(1, terms + n * queries))
+    movie_blocks = max(1, math.ceil(movies / MOVIE_BLOCK), min(pairs, round(even)))
+    return max(1, math.ceil(queries / QUERY_BLOCK), math.ceil(pairs / movie_blocks)), movie_blocks
 
 
 def text_tokens(text):
@@ -131,11 +143,10 @@ def best_matches(asked: DataFrame, weighted: DataFrame, n: int) -> DataFrame:
     out: blocks of queries meet blocks of movies, each pair is scored in one task, and
     only the best ``n`` movies of each query leave it."""
     asked = materialise(asked.withColumn("key", F.concat_ws(":", "field", "term")), "asked")
-    queries = asked.select("q").distinct().count()
-    movies = weighted.agg(F.approx_count_distinct("mid")).first()[0]
-    cores = asked.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(1, math.ceil(queries / min(QUERY_BLOCK, max(256, queries // (2 * cores)))))
-    movie_blocks = max(1, math.ceil(movies / MOVIE_BLOCK))
+    queries, terms = asked.agg(F.count_distinct("q"), F.count(F.lit(1))).first()
+    movies, postings = weighted.agg(F.approx_count_distinct("mid"), F.count(F.lit(1))).first()
+    query_blocks, movie_blocks = block_counts(
+        queries, terms, movies, postings, n, asked.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("q"), F.lit(query_blocks)).alias("qb")
     keyed = weighted.select(F.concat_ws(":", "field", "term").alias("key"), "mid", "bm25",
                             F.pmod(F.xxhash64("mid"), F.lit(movie_blocks)).alias("mb"))

@@ -58,3 +58,11 @@ def test_movies_like_a_seed_match_scoring_every_pair(spark, postings):
         need = max(1, int(len(kept) * 0.3))
         expect[seed] = _first({m: r for m, r in scores.items() if matched[m] >= need}, 4)
     assert _lists(got.collect(), "seed") == {s: mids for s, mids in expect.items() if mids}
+
+
+@pytest.mark.parametrize("times", [1, 6])
+def test_postings_are_not_copied_for_every_core(times):
+    queries, terms, movies, postings = (times * x for x in (80_000, 1_500_000, 400_000, 50_000_000))
+    query_blocks, movie_blocks = search.block_counts(queries, terms, movies, postings, 10, 12)
+    assert query_blocks * movie_blocks >= 24
+    assert query_blocks * postings + movie_blocks * (terms + 10 * queries) < 6 * postings
